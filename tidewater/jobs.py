@@ -8,9 +8,13 @@ write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import reports
+from tidewater.plans import activity, quality, reports, sales
+from tidewater.session import run_folder
+from tidewater.sinks.files import stored
 from tidewater.sources.extracts import Extracts
 
 REPORT_YEAR = 2026
@@ -51,3 +55,104 @@ def tenant_query(spark: SparkSession, root: str) -> DataFrame:
     return reports.tenant_customer_revenue(
         x.customers, x.events, x.orders, REPORT_TENANT, REPORT_YEAR
     )
+
+
+# Activity -------------------------------------------------------------------
+
+RFM_AS_OF = dt.date(2026, 4, 1)
+
+
+def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate the bronze event log into a silver table and read it back."""
+    x = Extracts(spark, root)
+    silver = activity.event_dedup(x.events)
+    return stored(spark, silver, f"{run_folder(spark, 'silver_events')}/events")
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return activity.signup_cohort_retention(x.customers, x.events)
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return activity.conversion_funnel(Extracts(spark, root).events)
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.session_summary(Extracts(spark, root).events)
+
+
+def sessionize_by_gap(spark: SparkSession, root: str) -> DataFrame:
+    return activity.sessionize_by_gap(Extracts(spark, root).events)
+
+
+def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_active_customers(Extracts(spark, root).events)
+
+
+def tenant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return activity.tenant_daily_kpis(x.orders, x.events)
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return activity.customer_rfm(x.events, x.customers, RFM_AS_OF)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def calendar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.calendar_consistency_check(Extracts(spark, root).events)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(Extracts(spark, root).events)
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return quality.order_total_reconciliation(x.orders, x.order_lines)
+
+
+def purchase_match_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return quality.purchase_match_diagnostics(
+        x.events, x.customers, x.orders, x.order_lines, x.products
+    )
+
+
+def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return quality.orphan_reference_check(
+        x.customers, x.products, x.orders, x.order_lines, x.events
+    )
+
+
+def parity_check(spark: SparkSession, root: str) -> DataFrame:
+    """The order extract as stored against its deduplicated load."""
+    orders = Extracts(spark, root).orders
+    return quality.parity_check(orders, orders.distinct())
+
+
+# Sales ----------------------------------------------------------------------
+
+
+def order_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_line_totals(Extracts(spark, root).order_lines)
+
+
+def monthly_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return sales.monthly_revenue_by_region(x.orders, x.customers)
+
+
+def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return sales.category_revenue(x.order_lines, x.products)
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return sales.top_products_per_category(x.order_lines, x.products)
