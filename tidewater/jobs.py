@@ -11,12 +11,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.plans import activity, quality, reports, sales
-from tidewater.session import run_folder
+from tidewater.ingest import bronze, changes, merge
+from tidewater.model import EXTRACT_OF_TABLE
+from tidewater.plans import activity, counts, quality, reports, sales, statements
+from tidewater.session import ensure_namespace, run_folder, run_namespace
 from tidewater.sinks.files import stored
+from tidewater.sources import landing
 from tidewater.sources.extracts import Extracts
 
+ORDER_MONTH = "trunc(order_date, 'MM')"
+
 REPORT_YEAR = 2026
 REPORT_MONTHS = (1, 2)
 ENRICHED_MONTH = 1
@@ -156,3 +162,198 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     return sales.top_products_per_category(x.order_lines, x.products)
+
+
+# Ingestion ------------------------------------------------------------------
+
+INGEST_HIGH = dt.datetime(2026, 3, 1, 0, 0, 0)
+AUDIT_LOADED_AT = dt.datetime(2026, 4, 15, 0, 0, 0)
+BRONZE_TENANT = "tenant_alder"
+BRONZE_BATCH = "b-2026-01"
+BRONZE_INGESTED_AT = dt.datetime(2026, 2, 1, 0, 0, 0)
+LANDING_TENANT = "tenant_birch"
+LANDING_FIRST_DAY = dt.date(2026, 1, 1)
+LANDING_LAST_DAY = dt.date(2026, 1, 31)
+PREVIEW_ROWS = 20
+
+
+def _fresh_namespace(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    ns = run_namespace(job)
+    ensure_namespace(spark, ns, f"{folder}/catalog")
+    return folder, ns
+
+
+def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Load the order extract into a month-partitioned table, then merge all changes."""
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "merge_upsert")
+    table = f"{ns}.orders"
+    initial = x.orders.distinct().withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    (
+        initial.withColumn("order_month", F.expr(ORDER_MONTH))
+        .repartition("order_month")
+        .write.partitionBy("order_month")
+        .option("path", f"{folder}/orders")
+        .saveAsTable(table)
+    )
+    merge.merge_into_table(
+        spark,
+        table,
+        x.order_updates,
+        merge.ORDER_KEY,
+        [*merge.ORDER_COLUMNS, "updated_at"],
+        merge.order_precedence(),
+        staging_path=f"{folder}/staging",
+        partition_column="order_month",
+        partition_expr=ORDER_MONTH,
+    )
+    return spark.table(table).select(*merge.ORDER_COLUMNS, "updated_at")
+
+
+def product_catalog_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store the product catalog, then merge all product changes into it."""
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "product_catalog_merge")
+    table = f"{ns}.products"
+    x.products.select(*merge.PRODUCT_COLUMNS).write.option("path", f"{folder}/products").saveAsTable(
+        table
+    )
+    merge.merge_into_table(
+        spark,
+        table,
+        x.product_updates,
+        merge.PRODUCT_KEY,
+        merge.PRODUCT_COLUMNS,
+        merge.product_precedence(),
+        staging_path=f"{folder}/staging",
+    )
+    return spark.table(table).select(*merge.PRODUCT_COLUMNS)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return changes.order_status_history(Extracts(spark, root).order_updates)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return changes.product_price_history(x.products, x.product_updates)
+
+
+def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return changes.incremental_extract(x.order_updates, x.tenant_sources, "orders", INGEST_HIGH)
+
+
+def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the new watermarks and persist them as the state table."""
+    x = Extracts(spark, root)
+    marks = changes.advance_watermarks(
+        x.tenant_sources,
+        {"orders": (x.order_updates, "order_id"), "products": (x.product_updates, "product_id")},
+        INGEST_HIGH,
+    )
+    return stored(spark, marks, f"{run_folder(spark, 'watermarks')}/state")
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every order extract batch and append the rows to the audit table."""
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "load_audit")
+    audit = changes.load_audit(x.order_updates, "order_id", AUDIT_LOADED_AT)
+    table = f"{ns}.load_audit"
+    bronze.create_table_like(spark, table, audit.schema, f"{folder}/load_audit")
+    bronze.append_by_name(spark, table, audit)
+    return spark.table(table)
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return bronze.conform_schema(
+        x.order_updates, bronze.ORDER_TARGET, x.tenant_sources, "orders"
+    ).rows
+
+
+def bronze_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stamp the order-line extract and append it to a bronze order_items table."""
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "bronze_load")
+    rows = bronze.stamp_bronze(x.order_lines, BRONZE_TENANT, BRONZE_BATCH, BRONZE_INGESTED_AT)
+    table = f"{ns}.order_items"
+    bronze.create_table_like(spark, table, rows.schema, f"{folder}/order_items")
+    bronze.append_by_name(spark, table, rows)
+    return spark.table(table)
+
+
+def table_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the order change feed to an empty table, extract month by month.
+
+    Each append matches columns by name and never touches stored rows; the
+    months are appended in ascending order of their batches.
+    """
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "table_append")
+    feed = x.order_updates
+    table = f"{ns}.order_changes"
+    bronze.create_table_like(spark, table, feed.schema, f"{folder}/order_changes")
+    month = F.trunc("extracted_at", "MM")
+    months = sorted(r[0] for r in feed.select(month.alias("m")).distinct().collect())
+    bronze.append_by_name(spark, table, feed.limit(0))
+    for m in months:
+        bronze.append_by_name(spark, table, feed.where(month == F.lit(m)))
+    return spark.table(table)
+
+
+def landing_write(spark: SparkSession, root: str) -> DataFrame:
+    """Land the order change feed as Parquet, one directory per tenant, day and batch."""
+    x = Extracts(spark, root)
+    feed = x.order_updates
+    landing_root = f"{run_folder(spark, 'landing')}/landing"
+    tenants = landing.landed_tenants(feed)
+    landing.land_parquet(feed, landing_root, "orders", tenants, F.to_date("extracted_at"))
+    return landing.landed_batches(spark, landing_root, "orders", tenants, feed.schema)
+
+
+def landing_scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Land the order change feed, then read one tenant's January directories back."""
+    x = Extracts(spark, root)
+    feed = x.order_updates
+    landing_root = f"{run_folder(spark, 'landing')}/landing"
+    tenants = landing.landed_tenants(feed)
+    landing.land_parquet(feed, landing_root, "orders", tenants, F.to_date("extracted_at"))
+    return landing.scan_landed_parquet(
+        spark, landing_root, LANDING_TENANT, "orders", feed.schema, LANDING_FIRST_DAY, LANDING_LAST_DAY
+    )
+
+
+# Tables and statements ------------------------------------------------------
+
+
+def preview_limit(spark: SparkSession, root: str) -> DataFrame:
+    """Any twenty stored events, all columns, for a quick look."""
+    return Extracts(spark, root).events.limit(PREVIEW_ROWS)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return counts.table_row_counts(
+        {name: x.table(extract) for name, extract in EXTRACT_OF_TABLE.items()}
+    )
+
+
+def sql_file_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stored daily event summary statement over the event extract."""
+    statements.register_tables({"events": Extracts(spark, root).events})
+    return statements.run_statement(
+        spark,
+        statements.statement_path("daily_event_summary"),
+        {"year": REPORT_YEAR, "months": list(REPORT_MONTHS)},
+    )
+
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Run the four stored report statements; each row as JSON beside its report."""
+    x = Extracts(spark, root)
+    tables = {name: x.table(extract) for name, extract in EXTRACT_OF_TABLE.items()}
+    results = statements.run_reports(spark, tables, REPORT_YEAR, REPORT_MONTHS, ENRICHED_MONTH)
+    return statements.results_as_json(results)
