@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.ingest import bronze, changes, merge
-from tidewater.model import EXTRACT_OF_TABLE
+from tidewater.model import EXTRACT_OF_TABLE, SPECS
 from tidewater.plans import activity, counts, quality, reports, sales, statements
 from tidewater.session import ensure_namespace, run_folder, run_namespace
+from tidewater.sinks import json_export, layouts
 from tidewater.sinks.files import stored
 from tidewater.sources import landing
 from tidewater.sources.extracts import Extracts
@@ -357,3 +358,107 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
     tables = {name: x.table(extract) for name, extract in EXTRACT_OF_TABLE.items()}
     results = statements.run_reports(spark, tables, REPORT_YEAR, REPORT_MONTHS, ENRICHED_MONTH)
     return statements.results_as_json(results)
+
+
+# Layouts --------------------------------------------------------------------
+
+
+def write_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Store customers with one partition per signup day; count rows per partition."""
+    folder, ns = _fresh_namespace(spark, "write_by_day")
+    table = f"{ns}.customers"
+    layouts.save_table(Extracts(spark, root).customers, SPECS["customers"], table, f"{folder}/customers")
+    return layouts.partition_counts(spark, table, ["signup_date"])
+
+
+def write_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders by order month in 16 customer buckets; rows and total per month."""
+    folder, ns = _fresh_namespace(spark, "write_by_month")
+    table = f"{ns}.orders"
+    layouts.save_table(Extracts(spark, root).orders, SPECS["orders"], table, f"{folder}/orders")
+    return (
+        spark.table(table)
+        .groupBy("order_month")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").alias("total"))
+    )
+
+
+def write_bucketed(spark: SparkSession, root: str) -> DataFrame:
+    """Store products in 8 buckets of product id, sorted inside each bucket."""
+    x = Extracts(spark, root)
+    folder, ns = _fresh_namespace(spark, "write_bucketed")
+    table = f"{ns}.products"
+    layouts.save_table(x.products, SPECS["products"], table, f"{folder}/products")
+    return spark.table(table).select(*x.products.columns)
+
+
+def write_by_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Store events by their stored year, month and day in 16 customer buckets."""
+    folder, ns = _fresh_namespace(spark, "write_by_columns")
+    table = f"{ns}.events"
+    layouts.save_table(Extracts(spark, root).events, SPECS["events"], table, f"{folder}/events")
+    return layouts.partition_counts(spark, table, ["event_year", "event_month", "event_day"])
+
+
+def write_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Write customers with every file sorted by customer id and signup date."""
+    customers = Extracts(spark, root).customers
+    path = f"{run_folder(spark, 'write_sorted')}/customers"
+    layouts.write_sorted_files(customers, path, ["customer_id", "signup_date"])
+    return spark.read.parquet(path).select(*customers.columns)
+
+
+def write_clustered(spark: SparkSession, root: str) -> DataFrame:
+    """Write orders gathered by month and customer bucket, each file sorted."""
+    orders = Extracts(spark, root).orders
+    folder, ns = _fresh_namespace(spark, "write_clustered")
+    table = f"{ns}.orders"
+    layouts.save_table(orders, SPECS["orders"], table, f"{folder}/orders")
+    return spark.table(table).select(*orders.columns)
+
+
+# Exports --------------------------------------------------------------------
+
+
+def export_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """Export January's enriched events as NDJSON (twice: the second replaces the
+    first) and read the files back with the result's schema."""
+    result = enriched_events(spark, root)
+    path = f"{run_folder(spark, 'export_ndjson')}/enriched_events"
+    json_export.export_ndjson(result, path)
+    json_export.export_ndjson(result, path)
+    return json_export.read_ndjson(spark, path, result.schema)
+
+
+def json_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return json_export.json_payloads(enriched_events(spark, root), "event_id")
+
+
+VALIDATE_YEAR = 2026
+VALIDATE_MONTH = 1
+
+
+def validate_export(spark: SparkSession, root: str) -> DataFrame:
+    """Stage January's events as NDJSON and check each batch's row count.
+
+    The export is published only when every batch is valid.
+    """
+    events = Extracts(spark, root).events
+    source = events.where(
+        (F.col("event_year") == VALIDATE_YEAR) & (F.col("event_month") == VALIDATE_MONTH)
+    )
+    folder = run_folder(spark, "validate_export")
+    json_export.export_ndjson(source, f"{folder}/staged")
+    return json_export.validate_by_batch(
+        spark, source, f"{folder}/staged", f"{folder}/published"
+    )
+
+
+def bronze_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Run the purchase report, export it through staging and read the published copy."""
+    result = purchase_order_details(spark, root)
+    folder = run_folder(spark, "bronze_json_export")
+    published = json_export.export_validated(
+        spark, result, f"{folder}/staging", f"{folder}/published"
+    )
+    return json_export.read_ndjson(spark, published.path, result.schema)
