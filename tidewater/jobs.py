@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidewater.ingest import bronze, changes, merge
 from tidewater.model import EXTRACT_OF_TABLE, SPECS
-from tidewater.plans import activity, counts, quality, reports, sales, statements
+from tidewater.operators import graph
+from tidewater.plans import activity, approx, counts, quality, reports, sales, statements
 from tidewater.session import ensure_namespace, run_folder, run_namespace
 from tidewater.sinks import json_export, layouts
 from tidewater.sinks.files import stored
@@ -462,3 +463,41 @@ def bronze_json_export(spark: SparkSession, root: str) -> DataFrame:
         spark, result, f"{folder}/staging", f"{folder}/published"
     )
     return json_export.read_ndjson(spark, published.path, result.schema)
+
+
+# Approximate answers and sampling -------------------------------------------
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
+
+def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_customers(Extracts(spark, root).events)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Extracts(spark, root).orders)
+
+
+def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_viewed_products(Extracts(spark, root).events)
+
+
+def stratified_event_sample(spark: SparkSession, root: str) -> DataFrame:
+    events = Extracts(spark, root).events
+    return approx.stratified_sample(
+        events, "event_type", SAMPLE_FRACTION, SAMPLE_SEED, approx.event_types(events)
+    )
+
+
+# Co-purchase graph ----------------------------------------------------------
+
+
+def copurchase_components(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return graph.connected_components(graph.linking_memberships(x.order_lines, x.products))
+
+
+def product_copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return graph.weighted_pagerank(graph.linking_memberships(x.order_lines, x.products))
