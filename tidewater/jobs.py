@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.ingest import bronze, changes, merge
 from tidewater.model import EXTRACT_OF_TABLE, SPECS
 from tidewater.operators import graph
-from tidewater.plans import activity, approx, counts, quality, reports, sales, statements
+from tidewater.plans import activity, approx, counts, models, quality, reports, sales, statements
 from tidewater.session import ensure_namespace, run_folder, run_namespace
 from tidewater.sinks import json_export, layouts
 from tidewater.sinks.files import stored
@@ -501,3 +501,23 @@ def copurchase_components(spark: SparkSession, root: str) -> DataFrame:
 def product_copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     return graph.weighted_pagerank(graph.linking_memberships(x.order_lines, x.products))
+
+
+# Models ---------------------------------------------------------------------
+
+SEGMENTS = 4
+PROPENSITY_CUTOFF = dt.datetime(2026, 2, 1, 0, 0, 0)
+FORECAST_DAYS = 14
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return models.customer_segments(x.events, x.customers, RFM_AS_OF, SEGMENTS)
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return models.purchase_propensity(Extracts(spark, root).events, PROPENSITY_CUTOFF)
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_revenue_forecast(Extracts(spark, root).events, FORECAST_DAYS)
