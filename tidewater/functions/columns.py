@@ -60,3 +60,20 @@ def whole_seconds(start: str | Column, end: str | Column) -> Column:
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
     return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def as_instant(c: str | Column) -> Column:
+    """A zone-less timestamp as the instant with the same UTC wall clock.
+
+    Streaming watermarks and windows need ``timestamp``; going through UTC
+    microseconds keeps the mapping independent of the session time zone, so
+    hour windows align with wall-clock hours.
+    """
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def as_wall_clock(c: str | Column) -> Column:
+    """The inverse of ``as_instant``: back to a zone-less timestamp."""
+    return F.timestamp_add(
+        "MICROSECOND", F.unix_micros(col_of(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    )
