@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.ingest import bronze, changes, merge
+from tidewater.ingest import bronze, changes, merge, tenants
 from tidewater.model import EXTRACT_OF_TABLE, SPECS
 from tidewater.operators import graph
 from tidewater.plans import activity, approx, counts, models, quality, reports, sales, statements
@@ -521,3 +521,28 @@ def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.daily_revenue_forecast(Extracts(spark, root).events, FORECAST_DAYS)
+
+
+# Multi-tenant ingestion -----------------------------------------------------
+
+INGEST_BATCH = "ingest-2026-03-01"
+INGEST_AT = dt.datetime(2026, 3, 1, 0, 0, 0)
+
+
+def tenant_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental batch of order and product changes for every enabled tenant."""
+    x = Extracts(spark, root)
+    feeds = [
+        tenants.order_feed(x.order_updates, x.orders),
+        tenants.product_feed(x.product_updates, x.products),
+    ]
+    return tenants.tenant_ingest(
+        spark,
+        x.tenant_sources,
+        feeds,
+        INGEST_HIGH,
+        INGEST_BATCH,
+        INGEST_AT,
+        run_folder(spark, "tenant_ingest"),
+        namespace_prefix=f"{run_namespace('ingest')}_",
+    )
