@@ -46,14 +46,14 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
         new = pairs.join(order_label, "order_id").groupBy("product_id").agg(
             F.min("label").alias("label")
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
+        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         changed = (
             new.join(labels.withColumnRenamed("label", "_old"), "product_id")
             .where(F.col("label") != F.col("_old"))
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -78,6 +78,7 @@ def weighted_pagerank(
     nodes = out_weight.count()
     teleport = (1.0 - damping) / nodes
     ranks = out_weight.select("product_id", "W", "n_orders", F.lit(1.0 / nodes).alias("rank"))
+    cached = None
     for i in range(max_iterations):
         share = ranks.select("product_id", (F.col("rank") / F.col("W")).alias("s"))
         per_order = m.join(share, "product_id").groupBy("order_id").agg(F.sum("s").alias("S"))
@@ -96,6 +97,9 @@ def weighted_pagerank(
         else:
             new = new.persist()
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
+        if cached is not None:
+            cached.unpersist()
+        cached = new
         ranks = new.drop("_old")
         if delta is not None and delta < tolerance:
             break

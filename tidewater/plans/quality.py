@@ -212,23 +212,26 @@ FROM e
 """
 
 
-def _orphans(name: str, referencing: DataFrame, column: str, referenced: DataFrame, id_col: str) -> DataFrame:
-    per_value = (
-        referencing.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    ids = referenced.select(F.col(id_col).alias("_v")).distinct().withColumn("_hit", F.lit(True))
-    return (
-        per_value.join(ids, "_v", "left")
-        .agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("referencing_rows"),
-            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
-            .cast("bigint")
-            .alias("orphan_rows"),
-            F.count(F.when(F.col("_hit").isNull(), F.lit(1))).alias("orphan_values"),
+def _reference_values(df: DataFrame, refs: list[tuple[str, str, str]]) -> DataFrame:
+    """(reference, target, value, rows) for the id columns of one table, in one scan.
+
+    Each row is unpivoted into one (reference, value) pair per reference and
+    aggregated per value with map-side partial counts.
+    """
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("reference"), F.lit(target).alias("target"), F.col(col).alias("v"))
+                for name, col, target in refs
+            ]
         )
-        .select(F.lit(name).alias("reference"), "*")
+    ).alias("_p")
+    return (
+        df.select(pairs)
+        .select("_p.*")
+        .where(F.col("v").isNotNull())
+        .groupBy("reference", "target", "v")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
 
 
@@ -239,19 +242,67 @@ def orphan_reference_check(
     order_lines: DataFrame,
     events: DataFrame,
 ) -> DataFrame:
-    """Rows and distinct values of every id reference that point at no row."""
-    parts = [
-        _orphans("orders.customer_id", orders, "customer_id", customers, "customer_id"),
-        _orphans("order_lines.order_id", order_lines, "order_id", orders, "order_id"),
-        _orphans("order_lines.product_id", order_lines, "product_id", products, "product_id"),
-        _orphans("events.customer_id", events, "customer_id", customers, "customer_id"),
-        _orphans("events.product_id", events, "product_id", products, "product_id"),
-        _orphans("events.order_id", events, "order_id", orders, "order_id"),
+    """Rows and distinct values of every id reference that point at no row.
+
+    Each referencing table is scanned once; its references are counted per
+    value, then matched against the distinct ids of the referenced tables,
+    tagged by table, in a single join.
+    """
+    values = (
+        _reference_values(orders, [("orders.customer_id", "customer_id", "customers")])
+        .unionByName(
+            _reference_values(
+                order_lines,
+                [
+                    ("order_lines.order_id", "order_id", "orders"),
+                    ("order_lines.product_id", "product_id", "products"),
+                ],
+            )
+        )
+        .unionByName(
+            _reference_values(
+                events,
+                [
+                    ("events.customer_id", "customer_id", "customers"),
+                    ("events.product_id", "product_id", "products"),
+                    ("events.order_id", "order_id", "orders"),
+                ],
+            )
+        )
+    )
+    ids = (
+        customers.select(F.lit("customers").alias("target"), F.col("customer_id").alias("v"))
+        .unionByName(products.select(F.lit("products").alias("target"), F.col("product_id").alias("v")))
+        .unionByName(orders.select(F.lit("orders").alias("target"), F.col("order_id").alias("v")))
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    names = [
+        "orders.customer_id",
+        "order_lines.order_id",
+        "order_lines.product_id",
+        "events.customer_id",
+        "events.product_id",
+        "events.order_id",
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    every = values.sparkSession.createDataFrame([(n,) for n in names], "reference string")
+    counted = (
+        values.join(ids, ["target", "v"], "left")
+        .groupBy("reference")
+        .agg(
+            F.sum("_n").cast("bigint").alias("referencing_rows"),
+            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
+            .cast("bigint")
+            .alias("orphan_rows"),
+            F.count(F.when(F.col("_hit").isNull(), F.lit(1))).alias("orphan_values"),
+        )
+    )
+    return every.join(counted, "reference", "left").select(
+        "reference",
+        F.coalesce("referencing_rows", F.lit(0)).cast("bigint").alias("referencing_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values"),
+    )
 
 
 ORPHAN_REFERENCE_CHECK_SQL = """

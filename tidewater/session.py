@@ -47,3 +47,28 @@ def run_namespace(job: str) -> str:
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a catalog namespace stored at ``location`` unless it exists."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+
+
+# Settings for large clusters: adaptive execution sizes shuffle partitions
+# from runtime statistics, splits skewed join partitions, and turns joins
+# into broadcasts only when the measured side is small.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> None:
+    """Set runtime SQL options (``CLUSTER_SETTINGS`` by default) on a session."""
+    for key, value in (settings or CLUSTER_SETTINGS).items():
+        spark.conf.set(key, value)

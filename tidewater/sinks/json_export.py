@@ -79,26 +79,43 @@ def publish(spark: SparkSession, staged_path: str, published_path: str, schema:
     export_ndjson(read_ndjson(spark, staged_path, schema), published_path)
 
 
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """(row count, sum of row hashes): equal for equal multisets of rows.
+
+    One scan with partial sums per task and no shuffle; the hash sum is kept
+    in a wide decimal so it never overflows.
+    """
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(
+            F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")), F.lit(0)
+        ).alias("h"),
+    ).collect()[0]
+    return int(row["n"]), int(row["h"])
+
+
 def export_validated(
     spark: SparkSession, result: DataFrame, staging_path: str, published_path: str
 ) -> Published:
     """Stage ``result`` as NDJSON, check it against ``result``, then publish it.
 
-    The check compares the staged rows with the result as multisets (row
-    count, and no row missing or added), so a lost or repeated line blocks
-    publishing. Raises ``ExportRejected`` and leaves the earlier export when
-    the check fails.
+    The check compares the staged rows with the result by row count and an
+    order-insensitive fingerprint of all values, so a lost, repeated or
+    altered line blocks publishing. ``result`` is computed once into the
+    staging folder and the check reads the staged copy, so the result's plan
+    runs twice at most. Raises ``ExportRejected`` and leaves the earlier
+    export when the check fails.
     """
     export_ndjson(result, staging_path)
     staged = read_ndjson(spark, staging_path, result.schema)
-    expected = result.count()
-    staged_rows = staged.count()
-    if staged_rows != expected:
-        raise ExportRejected(f"staged export has {staged_rows} rows, result has {expected}")
-    if staged.exceptAll(result).limit(1).count() or result.exceptAll(staged).limit(1).count():
+    expected = fingerprint(result)
+    got = fingerprint(staged)
+    if got[0] != expected[0]:
+        raise ExportRejected(f"staged export has {got[0]} rows, result has {expected[0]}")
+    if got[1] != expected[1]:
         raise ExportRejected("staged export differs from the result")
     publish(spark, staging_path, published_path, result.schema)
-    return Published(published_path, expected)
+    return Published(published_path, expected[0])
 
 
 def validate_by_batch(
