@@ -5,8 +5,9 @@ For every enabled tenant source of a change-feed table the run
 1. fixes the upper bound ``high`` before extracting,
 2. extracts the tenant's changes with ``low <= updated_at <= high``,
 3. lands them under ``<tenant>/<table>/ingest_date=<day>/batch_id=<batch>/``,
-4. reads the landed batch back, conforms it to the target schema and stamps
-   ``tenant_id``, ``batch_id`` and ``ingested_at``,
+4. reads the landed batch back, casts it to the target table's column types
+   and stamps ``batch_id`` and ``ingested_at`` (``tenant_id`` is a column of
+   the feed),
 5. creates the tenant namespace and table if absent,
 6. merges by tenant and key (NULL keys are rejected),
 7. writes the audit rows of the batch, and
@@ -189,8 +190,14 @@ def tenant_ingest(
                 .where(F.col("batch_id") == batch_id)
                 .select(*spec.feed.columns)
             )
+            target_types = {f.name: f.dataType for f in spec.initial.schema.fields}
+            conformed = [
+                F.col(c).try_cast(target_types[c]).alias(c) if c in target_types else F.col(c)
+                for c in spec.feed.columns
+                if c != "batch_id"
+            ]
             stamped = landed.select(
-                *[c for c in spec.feed.columns if c not in ("batch_id",)],
+                *conformed,
                 F.lit(batch_id).alias("batch_id"),
                 F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
             )

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.model import SPECS, TableSpec
 
@@ -77,6 +78,33 @@ def save_table(
     writer.saveAsTable(table)
 
 
+def table_ddl(spec: TableSpec, table: str, schema: T.StructType, location: str) -> str:
+    """``CREATE TABLE`` for ``schema`` plus the spec's derived columns, with its layout."""
+    cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
+    cols += [f"`{name}` date" for name in spec.derived if name not in schema.names]
+    parts = [f"CREATE TABLE {table} ({', '.join(cols)}) USING parquet"]
+    if spec.partition_by:
+        parts.append(f"PARTITIONED BY ({', '.join(spec.partition_by)})")
+    if spec.bucket_by:
+        sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
+        parts.append(f"CLUSTERED BY ({spec.bucket_by}){sort} INTO {spec.buckets} BUCKETS")
+    parts.append(f"LOCATION '{location}'")
+    return " ".join(parts)
+
+
+def create_table(spark: SparkSession, spec: TableSpec, table: str, schema: T.StructType, location: str) -> None:
+    """Drop ``table`` if it exists and create it empty with the spec's layout."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(table_ddl(spec, table, schema, location))
+
+
+def load_table(df: DataFrame, spec: TableSpec, table: str) -> None:
+    """Replace the rows of an existing table with ``df``, clustered by its layout."""
+    spark = df.sparkSession
+    data = clustered(with_derived(df, spec), spec).select(*spark.table(table).columns)
+    data.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
+
+
 def partition_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Stored row count per partition, read back from the table."""
     return spark.table(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
@@ -132,15 +160,13 @@ def full_refresh(
     year, month and day in 16 buckets) and loaded. A malformed input fails the
     job before any table changes. Returns the table names.
     """
-    from tidewater.session import ensure_namespace
-
     staged = stage_and_check(spark, frames, staging)
-    ensure_namespace(spark, namespace, location)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     names = {}
     for table, df in staged.items():
         name = f"{namespace}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        save_table(df, SPECS[table], name, f"{location}/{table}")
+        create_table(spark, SPECS[table], name, df.schema, f"{location}/{table}")
+        load_table(df, SPECS[table], name)
         names[table] = name
     return names
 
