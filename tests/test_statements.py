@@ -35,3 +35,21 @@ def test_preview_limit_returns_stored_rows(spark, odd):
     stored = spark.read.parquet(f"{odd}/shop_events.parquet")
     assert df.columns == stored.columns
     assert df.exceptAll(stored).count() == 0
+
+
+def test_statement_runs_against_one_tenant_namespace(spark, tmp_path):
+    from tidewater.session import ensure_namespace, run_folder, run_namespace
+
+    folder = run_folder(spark, "test_tenant_ns")
+    path = tmp_path / "count.sql"
+    path.write_text("SELECT COUNT(*) AS n, SUM(amount) AS total FROM events WHERE event_year = :year")
+    totals = {}
+    for tenant, rows in {"a": [(2026, 1.0), (2026, 2.0)], "b": [(2026, 10.0), (2025, 5.0)]}.items():
+        ns = run_namespace(f"tenant_{tenant}")
+        ensure_namespace(spark, ns, f"{folder}/{ns}")
+        spark.createDataFrame(rows, "event_year int, amount double").write.option(
+            "path", f"{folder}/{ns}/events"
+        ).saveAsTable(f"{ns}.events")
+        r = statements.run_for_namespace(spark, path, ns, ["events"], {"year": 2026}).collect()[0]
+        totals[tenant] = (r.n, r.total)
+    assert totals == {"a": (2, 3.0), "b": (1, 10.0)}

@@ -88,3 +88,25 @@ def results_as_json(results: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def namespace_tables(spark: SparkSession, namespace: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables ``names`` of one tenant namespace, keyed by plain table name."""
+    return {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
+
+
+def run_for_namespace(
+    spark: SparkSession,
+    path: str | Path,
+    namespace: str,
+    names: Sequence[str],
+    params: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run a stored statement against one tenant's same-named tables.
+
+    The statement's plain table names are bound to ``<namespace>.<name>``, so
+    one canonical text serves every tenant and never reads another tenant's
+    tables.
+    """
+    register_tables(namespace_tables(spark, namespace, names))
+    return run_statement(spark, path, params)
