@@ -8,6 +8,7 @@ and concurrent runs never touch each other's files.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the checkpoint directory set on the
-    context). A job never falls back to a machine-local temporary folder,
-    because executors on other hosts could not see it.
+    context). On a cluster a job never falls back to a machine-local folder,
+    because executors on other hosts could not see it; only a local-mode
+    session without a setting gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -26,6 +28,12 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a fresh local
+        # folder is shared by all of them.
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
