@@ -165,6 +165,8 @@ def test_merge_moves_rows_without_stale_copies(spark):
     ns = run_namespace("test_merge")
     ensure_namespace(spark, ns, f"{folder}/db")
     schema = "order_id bigint, tenant_id string, customer_id bigint, order_ts timestamp_ntz, order_date date, status string, total_amount decimal(12,2), updated_at timestamp_ntz"
+    # Made-up orders for the test: one moves to another month, one leaves the
+    # NULL-date partition empty, and the same order id appears under a second tenant.
     rows = [
         (1, "t1", 10, None, dt.date(2026, 1, 5), "PAID", Decimal("5.00"), None),
         (2, "t1", 11, None, dt.date(2026, 2, 5), "PAID", Decimal("7.00"), None),

@@ -44,6 +44,7 @@ def test_statement_runs_against_one_tenant_namespace(spark, tmp_path):
     path = tmp_path / "count.sql"
     path.write_text("SELECT COUNT(*) AS n, SUM(amount) AS total FROM events WHERE event_year = :year")
     totals = {}
+    # Made-up event rows of two tenants, for the test.
     for tenant, rows in {"a": [(2026, 1.0), (2026, 2.0)], "b": [(2026, 10.0), (2025, 5.0)]}.items():
         ns = run_namespace(f"tenant_{tenant}")
         ensure_namespace(spark, ns, f"{folder}/{ns}")
