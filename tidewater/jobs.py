@@ -287,22 +287,27 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
+APPEND_GROUPS = 12
+
+
 def table_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append the order change feed to an empty table, extract month by month.
+    """Append the order change feed to an empty table in ascending batch order.
 
-    Each append matches columns by name and never touches stored rows; the
-    months are appended in ascending order of their batches.
+    The batch ids (one per extract run, so their number grows with time, not
+    with rows) are sorted and cut into at most ``APPEND_GROUPS`` runs of
+    consecutive batches; each run is one append that matches columns by name
+    and never touches stored rows.
     """
     x = Extracts(spark, root)
     folder, ns = _fresh_namespace(spark, "table_append")
     feed = x.order_updates
     table = f"{ns}.order_changes"
     bronze.create_table_like(spark, table, feed.schema, f"{folder}/order_changes")
-    month = F.trunc("extracted_at", "MM")
-    months = sorted(r[0] for r in feed.select(month.alias("m")).distinct().collect())
+    batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
     bronze.append_by_name(spark, table, feed.limit(0))
-    for m in months:
-        bronze.append_by_name(spark, table, feed.where(month == F.lit(m)))
+    size = max(1, -(-len(batches) // APPEND_GROUPS))
+    for i in range(0, len(batches), size):
+        bronze.append_by_name(spark, table, feed.where(F.col("batch_id").isin(batches[i : i + size])))
     return spark.table(table)
 
 
