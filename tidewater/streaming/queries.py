@@ -218,13 +218,17 @@ def start_session_windows(
 ) -> StreamingQuery:
     """Session windows per customer, emitted once closed by ``gap_minutes`` of inactivity.
 
-    A session closes when the event-time watermark passes its last event plus
-    the gap; sessions still open when a run stops are emitted by a later run.
+    As in the batch sessionization, a gap of exactly ``gap_minutes``
+    continues a session (Spark's session window splits at the gap itself, so
+    the window gap is one microsecond longer). A session closes when the
+    event-time watermark passes its last event plus the gap; sessions still
+    open when a run stops are emitted by a later run.
     """
     timed = events.where(F.col("event_ts").isNotNull()).withColumn("_et", as_instant("event_ts"))
+    gap = f"{gap_minutes} minutes 1 microsecond"
     sessions = (
         timed.withWatermark("_et", f"{gap_minutes} minutes")
-        .groupBy("customer_id", F.session_window("_et", f"{gap_minutes} minutes"))
+        .groupBy("customer_id", F.session_window("_et", gap))
         .agg(
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
