@@ -55,6 +55,12 @@ CASES = [
         "customer_id bigint, last_purchase_date date, recency_days int, frequency bigint, "
         "monetary decimal(22,2)",
     ),
+    (
+        jobs.cart_abandonment,
+        activity.CART_ABANDONMENT_CHECK_SQL,
+        "tenant_id string, day date, carted_sessions bigint, abandoned_sessions bigint, "
+        "abandonment_rate double",
+    ),
     (
         jobs.calendar_consistency_check,
         quality.CALENDAR_CONSISTENCY_CHECK_SQL,

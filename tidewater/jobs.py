@@ -103,6 +103,10 @@ def tenant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return activity.tenant_daily_kpis(x.orders, x.events)
 
 
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    return activity.cart_abandonment(Extracts(spark, root).events)
+
+
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     return activity.customer_rfm(x.events, x.customers, RFM_AS_OF)

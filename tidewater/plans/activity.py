@@ -249,3 +249,49 @@ SELECT customer_id, MAX(event_date) AS last_purchase_date,
        COUNT(*)::BIGINT AS frequency, SUM(amount)::DECIMAL(22,2) AS monetary
 FROM p GROUP BY 1
 """
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per tenant and day: recorded sessions that added to cart, and how many did not buy.
+
+    Sessions are (tenant, session id, customer) over distinct events; a
+    session counts on the day of its first event. Event types are trimmed and
+    upper-cased. Each session first collapses to one row with two flags, with
+    map-side partial aggregation, so a very active customer costs one row per
+    session.
+    """
+    kind = normalized("event_type")
+    sessions = (
+        distinct_events(events)
+        .where(F.col("session_id").isNotNull())
+        .groupBy("tenant_id", "session_id", "customer_id")
+        .agg(
+            F.min("event_date").alias("day"),
+            F.max((kind == ADD_TO_CART).cast("int")).alias("carted"),
+            F.max((kind == PURCHASE).cast("int")).alias("bought"),
+        )
+        .where(F.col("carted") == 1)
+    )
+    return (
+        sessions.groupBy("tenant_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("carted_sessions"),
+            F.count(F.when(F.col("bought") == 0, F.lit(1))).alias("abandoned_sessions"),
+        )
+        .withColumn(
+            "abandonment_rate", (F.col("abandoned_sessions") / F.col("carted_sessions")).cast("double")
+        )
+    )
+
+
+CART_ABANDONMENT_CHECK_SQL = """
+WITH e AS (SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1),
+     s AS (SELECT tenant_id, session_id, customer_id, MIN(event_date) AS day,
+                  MAX(CASE WHEN upper(trim(event_type)) = 'ADD_TO_CART' THEN 1 ELSE 0 END) AS carted,
+                  MAX(CASE WHEN upper(trim(event_type)) = 'PURCHASE' THEN 1 ELSE 0 END) AS bought
+           FROM e WHERE session_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT tenant_id, day, COUNT(*)::BIGINT AS carted_sessions,
+       COUNT(CASE WHEN bought = 0 THEN 1 END)::BIGINT AS abandoned_sessions,
+       (COUNT(CASE WHEN bought = 0 THEN 1 END) / COUNT(*))::DOUBLE AS abandonment_rate
+FROM s WHERE carted = 1 GROUP BY 1, 2
+"""
