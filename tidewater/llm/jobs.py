@@ -13,9 +13,12 @@ from tidewater.llm import (
     bpe_codec,
     decontamination,
     host_quality,
+    jaccard_join,
     license_scan,
+    repeated_text,
     secret_scan,
     token_shards,
+    toxic_passages,
     warc_archive,
 )
 from tidewater.sources.extracts import read_extract
@@ -82,3 +85,44 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.span_list(F.col("found"), base), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("found")).alias("spans"),
     )
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document is kept from training: one in four, by the CRC-32 of its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on labels that are not held out."""
+    docs = read_extract(spark, folder, "documents")
+    model = toxic_passages.train(docs, read_extract(spark, folder, "labels").where(~held_out()))
+    judged = docs.select("doc_id", toxic_passages.toxicity(model, docs).alias("judged"))
+    return judged.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("judged.score").alias("score"),
+        (F.col("judged.score") >= 0.3).cast("int").alias("predicted"),
+        F.size("judged.passages").alias("n_passages"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return jaccard_join.near_duplicates(read_extract(spark, folder, "documents"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its 400-byte strings that occur elsewhere, too."""
+    docs = read_extract(spark, folder, "documents")
+    cut = repeated_text.remove_repeats(docs).select(
+        "doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256")
+    )
+    text = F.coalesce(F.encode("text", "utf-8"), F.lit(b""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
+    )
