@@ -34,11 +34,12 @@ PRODUCT_KEY = ["tenant_id", "product_id"]
 
 
 def order_precedence() -> list[Column]:
-    """Any change beats the stored row; then greatest update time, extract time,
-    status and, so that every run picks the same row, total (NULL lowest)."""
+    """Greatest update time, which original rows lack; on a tie a change beats the
+    stored row, then extract time, status and, so that every run picks the same
+    row, total decide (NULL lowest)."""
     return [
-        F.col("_is_change").desc(),
         F.col("updated_at").desc_nulls_last(),
+        F.col("_is_change").desc(),
         F.col("extracted_at").desc_nulls_last(),
         F.col("status").desc_nulls_last(),
         F.col("total_amount").desc_nulls_last(),

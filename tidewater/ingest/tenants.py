@@ -107,6 +107,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
+def _landed(spark: SparkSession, root: str, tenant: str, spec: FeedSpec) -> DataFrame:
+    """What is landed of a tenant's feed; without rows if it never had a change."""
+    schema = spec.feed.schema
+    if not _exists(spark, landing.table_dir(root, tenant, spec.table_name)):
+        return spark.createDataFrame([], schema)
+    return landing.scan_landed_parquet(spark, root, tenant, spec.table_name, schema)
+
+
 def _write_batch_partition(df: DataFrame, path: str) -> None:
     """Replace only this batch's partition of a ``batch_id``-partitioned folder."""
     spark = df.sparkSession
@@ -186,7 +194,7 @@ def tenant_ingest(
                 batch, landing_root, spec.table_name, [tenant], F.lit(ingested_at.date())
             )
             landed = (
-                spark.read.parquet(landing.table_dir(landing_root, tenant, spec.table_name))
+                _landed(spark, landing_root, tenant, spec)
                 .where(F.col("batch_id") == batch_id)
                 .select(*spec.feed.columns)
             )

@@ -21,6 +21,8 @@ checkpoint folder, so a lost executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,11 @@ def linking_memberships(lines: DataFrame, products: DataFrame) -> DataFrame:
     return members.join(sizes.where(F.col("k") >= 2), "order_id")
 
 
-def connected_components(members: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """``product_id``, ``component_id`` (smallest member id) and ``component_size``."""
     pairs = members.select("order_id", "product_id").persist()
     labels = pairs.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    for i in range(max_iterations):
+    for i in count():
         order_label = pairs.join(labels, "product_id").groupBy("order_id").agg(
             F.min("label").alias("label")
         )
@@ -68,7 +70,6 @@ def weighted_pagerank(
     members: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
 ) -> DataFrame:
     """``product_id`` and ``rank``: stationary PageRank over co-purchase weights."""
     m = members.select("order_id", "product_id", "k").persist()
@@ -79,7 +80,7 @@ def weighted_pagerank(
     teleport = (1.0 - damping) / nodes
     ranks = out_weight.select("product_id", "W", "n_orders", F.lit(1.0 / nodes).alias("rank"))
     cached = None
-    for i in range(max_iterations):
+    for i in count():
         share = ranks.select("product_id", (F.col("rank") / F.col("W")).alias("s"))
         per_order = m.join(share, "product_id").groupBy("order_id").agg(F.sum("s").alias("S"))
         received = m.join(per_order, "order_id").groupBy("product_id").agg(F.sum("S").alias("R"))

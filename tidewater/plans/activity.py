@@ -150,11 +150,12 @@ FROM e WHERE session_id IS NOT NULL GROUP BY 1, 2
 
 def sessionize_by_gap(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Browsing sessions rebuilt from event times; the stored session id is ignored."""
-    return sessionize(distinct_events(events), "customer_id", "event_ts", gap_seconds)
+    timed = events.where(F.col("event_ts").isNotNull())
+    return sessionize(distinct_events(timed), "customer_id", "event_ts", gap_seconds)
 
 
 SESSIONIZE_BY_GAP_CHECK_SQL = """
-WITH e AS (SELECT event_id, customer_id, event_ts FROM (SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1) WHERE event_ts IS NOT NULL),
+WITH e AS (SELECT event_id, customer_id, event_ts FROM shop_events WHERE event_ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1),
      g AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
                             OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
            FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY event_ts)),
@@ -224,7 +225,7 @@ def customer_rfm(events: DataFrame, customers: DataFrame, as_of: dt.date) -> Dat
     ``PURCHASE``. Aggregating first leaves one row per buyer for the
     semi-join against the customer table.
     """
-    purchases = distinct_events(events).where(normalized("event_type") == PURCHASE)
+    purchases = distinct_events(events.where(normalized("event_type") == PURCHASE))
     per_customer = purchases.groupBy("customer_id").agg(
         F.max("event_date").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("frequency"),
@@ -241,9 +242,9 @@ def customer_rfm(events: DataFrame, customers: DataFrame, as_of: dt.date) -> Dat
 
 
 CUSTOMER_RFM_CHECK_SQL = """
-WITH p AS (SELECT * FROM (SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1)
-           WHERE upper(trim(event_type)) = 'PURCHASE'
-             AND customer_id IN (SELECT customer_id FROM shop_customers))
+WITH p AS (SELECT * FROM (SELECT * FROM shop_events WHERE upper(trim(event_type)) = 'PURCHASE'
+                          QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1)
+           WHERE customer_id IN (SELECT customer_id FROM shop_customers))
 SELECT customer_id, MAX(event_date) AS last_purchase_date,
        (DATE '2026-04-01' - MAX(event_date))::INTEGER AS recency_days,
        COUNT(*)::BIGINT AS frequency, SUM(amount)::DECIMAL(22,2) AS monetary

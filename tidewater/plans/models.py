@@ -158,7 +158,7 @@ def daily_purchase_revenue(events: DataFrame, until: dt.date | None = None) -> D
     Only days before ``until`` (when given) count; each tenant's calendar runs
     from its first to its last day with purchases.
     """
-    p = distinct_events(events).where(normalized("event_type") == PURCHASE)
+    p = distinct_events(events.where(normalized("event_type") == PURCHASE))
     if until is not None:
         p = p.where(F.col("event_date") < F.lit(until))
     daily = p.groupBy("tenant_id", "event_date").agg(

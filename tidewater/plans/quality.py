@@ -140,9 +140,8 @@ def purchase_match_diagnostics(
     ``purchase_order_details`` pairs it with at least one row. Each reference
     becomes a flag from a left join against the distinct keys it needs.
     """
-    ev = distinct_events(events).where(
-        (F.col("event_type") == PURCHASE) & F.col("order_id").isNotNull()
-    ).select("event_id", "order_id", "customer_id", "product_id", "event_date")
+    naming_order = (F.col("event_type") == PURCHASE) & F.col("order_id").isNotNull()
+    ev = distinct_events(events.where(naming_order)).select("event_id", "order_id", "customer_id", "product_id", "event_date")
     cust = _flag(customers.select(F.col("customer_id").alias("_cc")), "_cust")
     any_order = _flag(orders.select(F.col("order_id").alias("_ao")), "_order")
     own_order = _flag(
@@ -196,7 +195,7 @@ def purchase_match_diagnostics(
 
 PURCHASE_MATCH_DIAGNOSTICS_CHECK_SQL = """
 WITH e AS (SELECT event_id, order_id, customer_id, product_id, event_date
-           FROM (SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1) WHERE event_type = 'PURCHASE' AND order_id IS NOT NULL)
+           FROM (SELECT * FROM shop_events WHERE event_type = 'PURCHASE' AND order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1))
 SELECT event_id, order_id, customer_id, event_date,
   CASE WHEN NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = e.customer_id) THEN 'unknown_customer'
        WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = e.order_id) THEN 'no_order'

@@ -23,8 +23,6 @@ from pyspark.sql import types as T
 
 from tidewater.model import SPECS, TableSpec
 
-MAX_RECORDS_PER_FILE = 5_000_000
-
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket number Spark's bucketed writer assigns to ``column``."""
@@ -69,7 +67,6 @@ def save_table(
         data.write.mode(mode)
         .format("parquet")
         .option("path", location)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     )
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
@@ -102,7 +99,7 @@ def load_table(df: DataFrame, spec: TableSpec, table: str) -> None:
     """Replace the rows of an existing table with ``df``, clustered by its layout."""
     spark = df.sparkSession
     data = clustered(with_derived(df, spec), spec).select(*spark.table(table).columns)
-    data.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
+    data.write.insertInto(table, overwrite=True)
 
 
 def partition_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:

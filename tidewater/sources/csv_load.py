@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
