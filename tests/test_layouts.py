@@ -160,6 +160,34 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     assert back.count() == events.count() and back.exceptAll(events).count() == 0
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (0, 1, 2, 0, 1), (1, 0, 2, 2)])
+def test_merge_result_does_not_depend_on_batch_order(spark, order):
+    folder = run_folder(spark, "test_batches")
+    ns = run_namespace("test_batches")
+    ensure_namespace(spark, ns, f"{folder}/db")
+    day, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    schema = "product_id bigint, tenant_id string, product_name string, category string, price decimal(10,2), updated_at timestamp_ntz"
+    # Made-up products for the test: versions that share their update time.
+    table = f"{ns}.products"
+    merge.original_rows(
+        spark.createDataFrame([(1, "t", "old", "c", Decimal("9.00"), day), (2, "t", "same", "c", None, day)], schema)
+    ).write.option("path", f"{folder}/products").saveAsTable(table)
+    batches = [
+        [(1, "t", "first", "c", Decimal("8.00"), day, day)],
+        [(1, "t", "second", "c", Decimal("1.00"), day, later)],
+        [(3, "t", "new", "c", None, None, day)],
+    ]
+    for i in order:
+        changes = spark.createDataFrame(batches[i], schema + ", extracted_at timestamp_ntz")
+        merge.merge_into_table(
+            spark, table, changes, merge.PRODUCT_KEY, merge.PRODUCT_COLUMNS, merge.product_precedence(),
+            f"{folder}/versions",
+        )
+    assert sorted((r.product_id, r.product_name) for r in spark.table(table).collect()) == [
+        (1, "second"), (2, "same"), (3, "new"),
+    ]
+
+
 def test_merge_moves_rows_without_stale_copies(spark):
     folder = run_folder(spark, "test_merge")
     ns = run_namespace("test_merge")
@@ -190,7 +218,7 @@ def test_merge_moves_rows_without_stale_copies(spark):
     )
     result = merge.merge_into_table(
         spark, table, changes, merge.ORDER_KEY, [*merge.ORDER_COLUMNS, "updated_at"],
-        merge.order_precedence(), f"{folder}/staging", "order_month", "trunc(order_date, 'MM')",
+        merge.order_precedence(), f"{folder}/versions", "order_month", "trunc(order_date, 'MM')",
     )
     assert result.rejected == 1
     got = sorted((r.tenant_id, r.order_id, r.status, r.order_date) for r in spark.table(table).collect())
@@ -202,7 +230,7 @@ def test_merge_moves_rows_without_stale_copies(spark):
     ]
     again = merge.merge_into_table(
         spark, table, changes, merge.ORDER_KEY, [*merge.ORDER_COLUMNS, "updated_at"],
-        merge.order_precedence(), f"{folder}/staging2", "order_month", "trunc(order_date, 'MM')",
+        merge.order_precedence(), f"{folder}/versions", "order_month", "trunc(order_date, 'MM')",
     )
     assert again.rejected == 1
     assert sorted((r.tenant_id, r.order_id, r.status, r.order_date) for r in spark.table(table).collect()) == got

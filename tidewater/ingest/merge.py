@@ -1,15 +1,17 @@
 """Applying change feeds to tables by key, latest version winning.
 
 The merge itself is a pure DataFrame function. Writing it back rewrites only
-the storage partitions that hold a changed key before or after the change:
-the merged rows of those partitions are staged first (Spark cannot overwrite
-a table its plan reads), then written with dynamic partition overwrite, and a
-partition whose every row moved elsewhere is dropped so that no stale copy is
-left behind. Only the list of affected partition values reaches the driver.
+the storage partitions that hold a changed key before or after the change.
+Their merged rows go to a new folder; once that is complete, the catalog points
+the partitions to it. A partition whose every row moved elsewhere is dropped, so
+no stale copy is left behind. Old files stay where they are: a merge that stops
+at any point has lost nothing, and running it again finishes it. Only the list
+of affected partition values reaches the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,19 +37,22 @@ PRODUCT_KEY = ["tenant_id", "product_id"]
 
 def order_precedence() -> list[Column]:
     """Greatest update time, which original rows lack; on a tie a change beats the
-    stored row, then extract time, status and, so that every run picks the same
-    row, total decide (NULL lowest)."""
+    original row, then extract time, status and, so that every run picks the same
+    row, the other columns decide (NULL lowest)."""
     return [
         F.col("updated_at").desc_nulls_last(),
         F.col("_is_change").desc(),
         F.col("extracted_at").desc_nulls_last(),
         F.col("status").desc_nulls_last(),
         F.col("total_amount").desc_nulls_last(),
+        F.col("customer_id").desc_nulls_last(),
+        F.col("order_ts").desc_nulls_last(),
+        F.col("order_date").desc_nulls_last(),
     ]
 
 
 def product_precedence() -> list[Column]:
-    """Greatest update time; on a tie a change beats the stored row, then extract
+    """Greatest update time; on a tie a change beats the original row, then extract
     time, price and name decide (NULL lowest)."""
     return [
         F.col("updated_at").desc_nulls_last(),
@@ -82,19 +87,23 @@ def merge_latest(
 ) -> DataFrame:
     """One row per key in ``target`` or ``changes``: the winning version.
 
-    ``target`` rows carry ``updated_at`` (NULL when the table keeps none);
-    change rows also carry ``extracted_at``. Replaying any batch, or applying
-    batches in any grouping, gives the same result, because the winner
-    depends only on the set of versions.
+    Changes carry ``updated_at`` and ``extracted_at``, and so does the result.
+    A target that keeps both (``extracted_at`` is NULL in original rows) can be
+    merged again: replaying any batch, or applying batches in any order or
+    grouping, gives the same result, because the winner depends only on the set
+    of versions.
     """
-    out = [*columns, "updated_at"] if "updated_at" not in columns else list(columns)
+
+    def version_time(name: str) -> Column:
+        kept = F.col(name) if name in target.columns else F.lit(None)
+        return kept.cast("timestamp_ntz")
+
+    out = [*[c for c in columns if c != "updated_at"], "updated_at", "extracted_at"]
     t = target.select(
         *[F.col(c) for c in columns if c != "updated_at"],
-        (F.col("updated_at") if "updated_at" in target.columns else F.lit(None))
-        .cast("timestamp_ntz")
-        .alias("updated_at"),
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-        F.lit(0).alias("_is_change"),
+        version_time("updated_at").alias("updated_at"),
+        version_time("extracted_at").alias("extracted_at"),
+        version_time("extracted_at").isNotNull().cast("int").alias("_is_change"),
     )
     c = valid_changes(changes, key).select(
         *[F.col(c) for c in columns if c != "updated_at"],
@@ -105,6 +114,14 @@ def merge_latest(
     return pick_winner(t.unionByName(c), key, precedence).select(*out)
 
 
+def original_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table that merges can start from: both version times exist."""
+    for name in ("updated_at", "extracted_at"):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast("timestamp_ntz"))
+    return rows
+
+
 @dataclass
 class MergeResult:
     """What one merge did: changes applied and rejected, partitions rewritten."""
@@ -123,6 +140,10 @@ def _partition_filter(column: str, values: list) -> Column:
     return cond
 
 
+def _partition_literal(value: object) -> str:
+    return "NULL" if value is None else f"'{value}'"
+
+
 def merge_into_table(
     spark: SparkSession,
     table: str,
@@ -130,33 +151,33 @@ def merge_into_table(
     key: Sequence[str],
     columns: Sequence[str],
     precedence: Sequence[Column],
-    staging_path: str,
+    versions_path: str,
     partition_column: str | None = None,
     partition_expr: str | None = None,
 ) -> MergeResult:
     """Merge ``changes`` into the stored ``table``, rewriting affected partitions.
 
+    The rewritten data goes to a new folder below ``versions_path``.
     ``partition_column`` is the table's (single) partition column, derived from
-    the row by the SQL ``partition_expr``. Without one, the whole table is
-    rewritten from the staged copy.
+    the row by the SQL ``partition_expr``. Without one, the whole table is rewritten.
+    Tables should have a column ``extracted_at``, NULL in their original rows,
+    which decides ties between this merge and later ones.
     """
     current = spark.table(table)
     good = valid_changes(changes, key)
-    stored_cols = current.columns
-    rejected = rejected_changes(changes, key).count()
-    applied = good.count()
+    rejected, applied = rejected_changes(changes, key).count(), good.count()
+    version = f"{versions_path}/{uuid.uuid4().hex}"
 
     if partition_column is None:
         merged = merge_latest(current, good, key, columns, precedence)
-        merged.write.mode("overwrite").parquet(staging_path)
-        spark.read.parquet(staging_path).select(*stored_cols).write.insertInto(table, overwrite=True)
+        merged.select(*current.columns).write.parquet(version)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table)
         return MergeResult(applied, rejected, 0, 0)
 
-    incoming = good.withColumn(partition_column, F.expr(partition_expr))
     changed_keys = good.select(*key).distinct()
     old_parts = current.join(changed_keys, list(key), "left_semi").select(partition_column)
-    new_parts = incoming.select(partition_column)
+    new_parts = good.select(F.expr(partition_expr).alias(partition_column))
     affected = [r[0] for r in old_parts.union(new_parts).distinct().collect()]
     if not affected:
         return MergeResult(applied, rejected, 0, 0)
@@ -165,28 +186,32 @@ def merge_into_table(
     merged = merge_latest(base, good, key, columns, precedence).withColumn(
         partition_column, F.expr(partition_expr)
     )
-    merged.write.mode("overwrite").partitionBy(partition_column).parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*stored_cols)
-    kept = {r[0] for r in staged.select(partition_column).distinct().collect()}
-
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    emptied = [v for v in affected if v not in kept]
-    for v in emptied:
-        if v is None:
-            spark.sql(
-                f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                f"({partition_column} = '__HIVE_DEFAULT_PARTITION__')"
-            )
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_column} = '{v}')")
+    merged.select(*current.columns).hint("rebalance", partition_column).write.partitionBy(
+        partition_column
+    ).parquet(version)
+    folders = {
+        r.value: r.folder
+        for r in spark.read.schema(current.schema)
+        .parquet(version)
+        .select(
+            F.col(partition_column).alias("value"),
+            F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder"),
+        )
+        .distinct()
+        .collect()
+    }
+
+    for value in affected:
+        part = f"PARTITION ({partition_column} = {_partition_literal(value)})"
+        if value in folders:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{folders[value]}'")
+            spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{folders[value]}'")
+    for value in affected:
+        if value not in folders:
+            part = f"PARTITION ({partition_column} = {_partition_literal(value)})"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {part}")
     spark.catalog.refreshTable(table)
-    return MergeResult(applied, rejected, len(kept), len(emptied))
+    return MergeResult(applied, rejected, len(folders), len(affected) - len(folders))
 
 
 MERGE_ORDERS_CHECK_SQL = """
@@ -200,7 +225,8 @@ SELECT order_id, tenant_id, customer_id, order_ts, order_date, status, total_amo
 FROM (SELECT * FROM t UNION ALL SELECT * FROM u)
 QUALIFY row_number() OVER (PARTITION BY tenant_id, order_id
         ORDER BY c DESC, updated_at DESC NULLS LAST, extracted_at DESC NULLS LAST,
-                 status DESC NULLS LAST, total_amount DESC NULLS LAST) = 1
+                 status DESC NULLS LAST, total_amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+                 order_ts DESC NULLS LAST, order_date DESC NULLS LAST) = 1
 """
 
 MERGE_PRODUCTS_CHECK_SQL = """

@@ -52,7 +52,7 @@ def order_feed(order_updates: DataFrame, orders: DataFrame) -> FeedSpec:
     return FeedSpec(
         "orders",
         order_updates,
-        orders.distinct().withColumn("updated_at", F.lit(None).cast("timestamp_ntz")),
+        orders.distinct(),
         merge.ORDER_KEY,
         [*merge.ORDER_COLUMNS, "updated_at"],
         merge.order_precedence(),
@@ -214,11 +214,13 @@ def tenant_ingest(
             ensure_namespace(spark, ns, f"{root}/tables/{ns}")
             table = f"{ns}.{spec.table_name}"
             if not spark.catalog.tableExists(table):
-                initial = spec.initial.where(F.col("tenant_id") == tenant).select(*spec.columns)
+                initial = merge.original_rows(spec.initial.where(F.col("tenant_id") == tenant)).select(
+                    *spec.columns, "extracted_at"
+                )
                 writer = initial.write.option("path", f"{root}/tables/{ns}/{spec.table_name}")
                 if spec.partition_column:
                     initial = initial.withColumn(spec.partition_column, F.expr(spec.partition_expr))
-                    writer = initial.repartition(spec.partition_column).write.option(
+                    writer = initial.hint("rebalance", spec.partition_column).write.option(
                         "path", f"{root}/tables/{ns}/{spec.table_name}"
                     ).partitionBy(spec.partition_column)
                 writer.saveAsTable(table)
@@ -229,7 +231,7 @@ def tenant_ingest(
                 spec.key,
                 spec.columns,
                 spec.precedence,
-                staging_path=f"{root}/staging/{batch_id}/{tenant}/{spec.table_name}",
+                versions_path=f"{root}/versions/{batch_id}/{tenant}/{spec.table_name}",
                 partition_column=spec.partition_column,
                 partition_expr=spec.partition_expr,
             )

@@ -195,10 +195,10 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     folder, ns = _fresh_namespace(spark, "merge_upsert")
     table = f"{ns}.orders"
-    initial = x.orders.distinct().withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    initial = merge.original_rows(x.orders.distinct())
     (
         initial.withColumn("order_month", F.expr(ORDER_MONTH))
-        .repartition("order_month")
+        .hint("rebalance", "order_month")
         .write.partitionBy("order_month")
         .option("path", f"{folder}/orders")
         .saveAsTable(table)
@@ -210,7 +210,7 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
         merge.ORDER_KEY,
         [*merge.ORDER_COLUMNS, "updated_at"],
         merge.order_precedence(),
-        staging_path=f"{folder}/staging",
+        versions_path=f"{folder}/versions",
         partition_column="order_month",
         partition_expr=ORDER_MONTH,
     )
@@ -222,9 +222,9 @@ def product_catalog_merge(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     folder, ns = _fresh_namespace(spark, "product_catalog_merge")
     table = f"{ns}.products"
-    x.products.select(*merge.PRODUCT_COLUMNS).write.option("path", f"{folder}/products").saveAsTable(
-        table
-    )
+    merge.original_rows(x.products.select(*merge.PRODUCT_COLUMNS)).write.option(
+        "path", f"{folder}/products"
+    ).saveAsTable(table)
     merge.merge_into_table(
         spark,
         table,
@@ -232,7 +232,7 @@ def product_catalog_merge(spark: SparkSession, root: str) -> DataFrame:
         merge.PRODUCT_KEY,
         merge.PRODUCT_COLUMNS,
         merge.product_precedence(),
-        staging_path=f"{folder}/staging",
+        versions_path=f"{folder}/versions",
     )
     return spark.table(table).select(*merge.PRODUCT_COLUMNS)
 
@@ -358,7 +358,7 @@ def sql_file_query(spark: SparkSession, root: str) -> DataFrame:
     return statements.run_statement(
         spark,
         statements.statement_path("daily_event_summary"),
-        {"year": REPORT_YEAR, "months": list(REPORT_MONTHS)},
+        {"year": REPORT_YEAR, "first_month": REPORT_MONTHS[0], "last_month": REPORT_MONTHS[-1]},
     )
 
 
@@ -366,7 +366,9 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run the four stored report statements; each row as JSON beside its report."""
     x = Extracts(spark, root)
     tables = {name: x.table(extract) for name, extract in EXTRACT_OF_TABLE.items()}
-    results = statements.run_reports(spark, tables, REPORT_YEAR, REPORT_MONTHS, ENRICHED_MONTH)
+    results = statements.run_reports(
+        spark, tables, REPORT_YEAR, REPORT_MONTHS[0], REPORT_MONTHS[-1], ENRICHED_MONTH
+    )
     return statements.results_as_json(results)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATEMENT_DIR = Path(__file__).resolve().parent.parent / "sql"
@@ -33,22 +33,11 @@ def read_statement(path: str | Path) -> str:
     return Path(path).read_text(encoding="utf-8").strip()
 
 
-def _literal(value: Any) -> Any:
-    if isinstance(value, (list, tuple)):
-        return F.array(*[F.lit(v) for v in value])
-    return value
-
-
 def run_statement(
     spark: SparkSession, path: str | Path, params: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run the SQL statement stored at ``path`` with named ``params``.
-
-    Sequences become array parameters, used in the text as
-    ``array_contains(:months, event_month)``.
-    """
-    args: dict[str, Column | Any] = {k: _literal(v) for k, v in (params or {}).items()}
-    return spark.sql(read_statement(path), args=args)
+    """Run the SQL statement stored at ``path`` with named ``params``."""
+    return spark.sql(read_statement(path), args=dict(params or {}))
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
@@ -61,15 +50,21 @@ def run_reports(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     year: int,
-    months: Sequence[int],
+    first_month: int,
+    last_month: int,
     month: int,
 ) -> dict[str, DataFrame]:
-    """Run the four stored report statements over ``tables``; one result each."""
+    """Run the four stored report statements over ``tables``; one result each.
+
+    ``first_month`` to ``last_month`` is the span of the summary and of the
+    purchase details, ``month`` that of the enriched events.
+    """
     register_tables(tables)
+    span = {"year": year, "first_month": first_month, "last_month": last_month}
     params = {
-        "daily_event_summary": {"year": year, "months": list(months)},
+        "daily_event_summary": span,
         "enriched_events": {"year": year, "month": month},
-        "purchase_order_details": {"year": year, "months": list(months)},
+        "purchase_order_details": span,
         "customer_revenue": {"year": year},
     }
     return {name: run_statement(spark, statement_path(name), params[name]) for name in REPORT_STATEMENTS}

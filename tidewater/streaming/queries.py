@@ -292,7 +292,7 @@ def start_purchase_enrichment(
 def start_order_upsert(
     changes: DataFrame,
     table: str,
-    staging_root: str,
+    versions_root: str,
     checkpoint: str,
     trigger: Trigger,
     partition_column: str = "order_month",
@@ -313,7 +313,7 @@ def start_order_upsert(
             merge.ORDER_KEY,
             [*merge.ORDER_COLUMNS, "updated_at"],
             merge.order_precedence(),
-            staging_path=f"{staging_root}/{epoch}",
+            versions_path=f"{versions_root}/{epoch}",
             partition_column=partition_column,
             partition_expr=partition_expr,
         )
