@@ -20,7 +20,9 @@ def test_an_older_change_does_not_replace_a_newer_stored_row(spark):
     ]
     versions = spark.createDataFrame(
         rows, "order_id long, tenant_id string, status string, updated_at timestamp, extracted_at timestamp, _is_change int"
-    ).withColumn("total_amount", F.lit(1))
+    )
+    for other in set(ORDER_COLUMNS) - set(versions.columns):
+        versions = versions.withColumn(other, F.lit(1))
     winners = pick_winner(versions, ORDER_KEY, order_precedence()).select("order_id", "status").collect()
     assert set(ORDER_KEY) <= set(ORDER_COLUMNS)
     assert sorted(map(tuple, winners)) == [(1, "DELIVERED"), (2, "PAID")]
