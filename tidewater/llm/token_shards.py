@@ -12,6 +12,7 @@ the order of their texts; rows without an id come first.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewater.llm.elias_fano import EliasFano
 from tidewater.llm.storage import new_folder, open_file, open_new_file, stored
@@ -29,11 +31,13 @@ from tidewater.llm.storage import new_folder, open_file, open_new_file, stored
 END_ID = 1
 
 # Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 # An ordinary character that stands between words encoded together.
 _MARK = "\x01"
-_SPACES = str.maketrans("\t\n\r\x0b\x0c", "     ")
+# Punctuation that may follow a word of letters.
+_ENDINGS = ".,;:!?"
+_OTHER_SPACES = "\t\n\r\x0b\x0c"
 
 _BOUNDS_HEADER = "<Bqq"  # bytes per id, rows without an id, smallest id
 
@@ -43,12 +47,20 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> list[str]:
+    for space in _OTHER_SPACES:
+        text = text.replace(space, " ")
+    return text.split(" ")
+
+
 class WordEncoder:
     """Token ids of whole texts for a tokenizer that drops white space.
 
     Such a tokenizer never joins what white space separates, so the ids of a
     text are those of its words in turn. New words go to the tokenizer many at
-    a time; frequent ones are remembered.
+    a time; frequent ones are remembered. Where the tokenizer marks the last
+    token of each run of letters, and sets punctuation apart, words of letters
+    are learned without the punctuation after them.
     """
 
     def __init__(self, definition: str):
@@ -61,28 +73,73 @@ class WordEncoder:
         if len(mark) != 1 or len(self._ids("a b")) != len(self._ids("a")) + len(self._ids("b")):
             raise ValueError("the tokenizer must treat white space as a mere separator")
         self.mark = mark[0]
+        self.last = self._last_tokens()
+        capitals = string.ascii_uppercase
+        self.ignores_case = np.array_equal(self._ids(capitals), self._ids(capitals.lower()))
+
+    def _last_tokens(self) -> np.ndarray | None:
+        """For each id, whether it ends a run of letters; None if ids do not tell."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        if not suffix or any(c + suffix not in vocabulary for c in ByteLevel.alphabet()):
+            return None
+        if any(len(self._ids("a" + c)) != 1 + len(self._ids(c)) for c in _ENDINGS):
+            return None
+        last = np.zeros(max(vocabulary.values()) + 1, bool)
+        last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return last
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
 
-    def _learn(self, words: list[str]) -> None:
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data, size = ids.tobytes(), ids.itemsize
+        for word, a, b in zip(words, (starts * size).tolist(), (ends * size).tolist(), strict=True):
+            self.known[word] = data[a:b]
+
+    def _learn_any(self, words: list[str]) -> None:
         plain = [w for w in words if _MARK not in w]
-        for at in range(0, len(plain), 1000):
-            some = plain[at : at + 1000]
+        for at in range(0, len(plain), 100):
+            some = plain[at : at + 100]
             ids = self._ids(f" {_MARK} ".join(some))
-            ends = np.flatnonzero(ids == self.mark)
-            starts = np.concatenate(([0], ends + 1))
-            for word, a, b in zip(some, starts.tolist(), [*ends.tolist(), len(ids)], strict=True):
-                self.known[word] = ids[a:b].tobytes()
+            marks = np.flatnonzero(ids == self.mark)
+            self._remember(some, ids, np.append(0, marks + 1), np.append(marks, len(ids)))
         for word in set(words).difference(plain):
             self.known[word] = self._ids(word).tobytes()
 
+    def _learn_letters(self, words: list[str]) -> None:
+        for at in range(0, len(words), 100):
+            some = words[at : at + 100]
+            ids = self._ids(" ".join(some))
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(some):
+                self._remember(some, ids, np.append(0, ends[:-1]), ends)
+            else:  # normalising has split a word
+                self._learn_any(some)
+
+    def _learn(self, words: list[str]) -> None:
+        if self.last is None:
+            return self._learn_any(words)
+        parts, others = {}, set()
+        for word in words:
+            stem = word.rstrip(_ENDINGS)
+            if stem.isalpha():
+                ending = word[len(stem) :]
+                parts[word] = (stem.lower() if self.ignores_case and stem.isascii() else stem, ending)
+                others.add(ending)
+            else:
+                others.add(word)
+        self._learn_any(list(others.difference(self.known)))
+        self._learn_letters(list({stem for stem, _ in parts.values()}.difference(self.known)))
+        for word, (stem, ending) in parts.items():
+            self.known[word] = self.known[stem] + self.known[ending]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, in ``width``."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [(t or "").translate(_SPACES).split(" ") for t in texts]
-        self._learn(list({w for words in split for w in words}.difference(self.known)))
+        split = [_words(t or "") for t in texts]
+        self._learn(list(set().union(*split).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
