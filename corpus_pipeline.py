@@ -17,6 +17,10 @@ from tidewater.llm import bpe_codec, decontamination, host_quality, jaccard_join
 from tidewater.llm.storage import stored
 from tidewater.sources.extracts import read_extract
 
+# Texts are near copies when this share of their runs of so many words is common.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """``docs`` except those named in ``ids``; the stored list tells the planner its size."""
@@ -30,7 +34,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-equal documents keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs)
+    groups = jaccard_join.near_duplicates(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
     return _without(docs, groups.where("doc_id != component_id"), "near_copies")
 
 

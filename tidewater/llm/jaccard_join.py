@@ -1,7 +1,8 @@
 """Groups of near-equal documents: an exact Jaccard join on word n-grams.
 
-Two documents link when their sets of shingles (four words in a row) have a
-Jaccard similarity of at least 85 %. Candidates come from PartEnum signatures:
+Two documents link when their sets of shingles (four words in a row, unless told
+otherwise) have a Jaccard similarity of at least 85 %, or another given
+percentage. Candidates come from PartEnum signatures:
 sets of similar size fall into one band; a band bounds the number ``k`` of
 elements in which a linked pair can differ; shingles are dealt by hash into
 pairs of partitions, more than ``k`` in all. Differences spoil at most ``k``
@@ -15,7 +16,7 @@ the most typical member of its signature groups, then with one picked by hash;
 only documents that share a signature and are not connected by then are compared
 pair by pair.
 
-Texts with fewer than four words are one shingle; NULL and wordless texts have
+Texts with fewer words than a shingle are one shingle; NULL and wordless texts have
 an empty set and are linked with nothing. Documents with equal sets are one node.
 ``doc_id`` should identify a row; rows without one are not linked.
 """
@@ -101,23 +102,23 @@ def signatures(values: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray
     return np.concatenate(out)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            sets = [shingles(t) for t in part["text"].to_pylist()]
+            sets = [shingles(t, size) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([signatures(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "content", "signatures"],
             )
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs that are similar; remembers the sets of recent documents."""
     known: dict[int, np.ndarray] = {}
     held = 0
@@ -130,43 +131,43 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if held > 4_000_000:
                         known.clear()
                         held = 0
-                    known[name] = shingles(text.as_py())
+                    known[name] = shingles(text.as_py(), size)
                     held += len(known[name])
                 pair.append(known[name])
-            keep.append(similar(*pair))
+            keep.append(similar(*pair, percent))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            sets = [shingles(t).view(np.int64) for t in part["text"].to_pylist()]
+            sets = [shingles(t, size).view(np.int64) for t in part["text"].to_pylist()]
             names = np.repeat(part["doc_id"].to_numpy(), [len(x) for x in sets])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(names)], ["shingle", "doc_id"])
 
 
-def _too_different(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+def _too_different(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Ids of candidates whose own shingles alone rule out every link.
 
-    Linked sets of ``n`` and at most ``n / 0.85`` elements differ in a bounded
+    Linked sets of ``n`` and at most ``100 n / percent`` elements differ in a bounded
     number of elements, and those that no other candidate has are among them.
     """
-    owners = texts.mapInArrow(_shingle_rows, "shingle long, doc_id long").groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")
-    )
+    rows = texts.mapInArrow(lambda batches: _shingle_rows(batches, size), "shingle long, doc_id long")
+    owners = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     own = owners.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    both = F.col("n_shingles") + F.floor(F.col("n_shingles") * 100 / SIMILAR_PERCENT)
+    both = F.col("n_shingles") + F.floor(F.col("n_shingles") * 100 / percent)
     return own.join(sizes, "doc_id").where(
-        F.col("own") * (100 + SIMILAR_PERCENT) > both * (100 - SIMILAR_PERCENT)
+        F.col("own") * (100 + percent) > both * (100 - percent)
     ).select("doc_id")
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
-    return stored(pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_linked, pairs.schema), "links")
+    both = pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text")
+    return stored(both.mapInArrow(lambda batches: _linked(batches, size, percent), pairs.schema), "links")
 
 
 def _leaders(groups: DataFrame, order: str) -> DataFrame:
@@ -195,14 +196,19 @@ def _unconnected(groups: DataFrame, links: DataFrame) -> DataFrame:
     return known.join(mixed_groups.where("low != high").select("signature"), "signature")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest document id that can be reached by links.
+    ``component_id`` is the smallest document id that can be reached by links:
+    pairs whose shingles of ``size`` words are similar by ``percent`` or more.
     """
     docs = docs.select("doc_id", "text")
     sets = stored(
-        docs.mapInArrow(_sets, "doc_id long, n_shingles long, content binary, signatures array<long>"), "shingle_sets"
+        docs.mapInArrow(
+            lambda batches: _sets(batches, size, percent),
+            "doc_id long, n_shingles long, content binary, signatures array<long>",
+        ),
+        "shingle_sets",
     )
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = stored(filled.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "equal_sets")
@@ -217,16 +223,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(near.where("before != doc_id OR after != doc_id").select("signature", "doc_id"), "shared_signatures")
     texts = stored(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
 
-    apart = stored(_too_different(texts, filled.select("doc_id", "n_shingles")), "unlinked")
+    apart = stored(_too_different(texts, filled.select("doc_id", "n_shingles"), size, percent), "unlinked")
     groups = stored(groups.join(apart, "doc_id", "left_anti"), "possible_links")
 
-    links = _compare(_leaders(_typical(groups), "typical"), texts)
+    links = _compare(_leaders(_typical(groups), "typical"), texts, size, percent)
     rest = _unconnected(groups, links).withColumn("lot", F.xxhash64("doc_id", "signature"))
-    links = links.union(_compare(_leaders(rest, "lot"), texts))
+    links = links.union(_compare(_leaders(rest, "lot"), texts, size, percent))
     rest = stored(_unconnected(groups, links), "unconnected")
     other = rest.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
     pairs = rest.join(other, "signature").where("component < other").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = links.union(_compare(pairs, texts))
+    links = links.union(_compare(pairs, texts, size, percent))
 
     components = connected_components(links).withColumnRenamed("node", "first")
     return (
