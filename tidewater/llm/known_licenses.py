@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -53,6 +55,17 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_BSD_3 = _BSD_2.replace(
+    "\n\nTHIS SOFTWARE",
+    """
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE""",
+)
+
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
@@ -78,6 +91,25 @@ GNU General Public License for more details.
 You should have received a copy of the GNU General Public License
 along with this program. If not, see <https://www.gnu.org/licenses/>."""
 
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
+def _long_licenses() -> tuple[tuple[str, str], ...]:
+    """The texts in ``licenses/``, named by SPDX identifier.
+
+    Advice on how to apply a licence follows its last term and is often left
+    out, so such texts are known with and without it.
+    """
+    found = []
+    for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        terms, last, _ = text.partition(_LAST_TERM)
+        if last:
+            found += [(name, terms), (name, terms + last)]
+    return tuple(found)
+
+
 # (SPDX identifier, text): full licences, file notices, one-line notices.
 KNOWN_LICENSES = (
     ("MIT", _MIT),
@@ -87,6 +119,9 @@ KNOWN_LICENSES = (
     ("ISC", "ISC License\n\n" + _ISC),
     ("BSD-2-Clause", _BSD_2),
     ("BSD-2-Clause", "BSD 2-Clause License\n\n" + _BSD_2),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + _BSD_3),
+    *_long_licenses(),
     ("Apache-2.0", _APACHE_NOTICE),
     ("GPL-3.0-or-later", _GPL_3_NOTICE),
     ("MIT", "Released under the MIT License."),
