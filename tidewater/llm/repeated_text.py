@@ -1,9 +1,7 @@
 """Long byte strings that occur more than once in a corpus, and texts without them.
 
 A repeat is a string of ``length`` bytes that starts at two or more places, in
-one text or several. Suffixes are sorted, so equal strings become neighbours;
-the suffix's neighbour with a smaller position gives the earlier match (the
-longest-previous-factor rule), the one with a greater position the later match.
+one text or several. Only strings of that one length are compared, for equality.
 
 One suffix array of a whole corpus fits no machine. So every string of
 ``length`` bytes is assigned to a core, a shorter string inside it that depends
@@ -85,7 +83,7 @@ def repeated_starts(segments: list[bytes], length: int = LENGTH, keep_first: boo
     """
     owners = [(number, at) for number, s in enumerate(segments) for at in range(len(s) - length + 1)]
     strings = [segments[number][at : at + length] for number, at in owners]
-    order = sorted(range(len(strings)), key=strings.__getitem__)  # equal suffixes by position
+    order = sorted(range(len(strings)), key=strings.__getitem__)  # equal strings by position
     found: list[list[int]] = [[] for _ in segments]
     earlier = False
     for i, place in enumerate(order):
