@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     bpe_codec,
     decontamination,
+    fill_in_middle,
     host_quality,
     jaccard_join,
     license_scan,
     repeated_text,
     secret_scan,
+    spelling_variants,
     token_shards,
     toxic_passages,
     warc_archive,
@@ -126,3 +128,24 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """All frequent words of the documents with their near words and usual spelling."""
+    docs = read_extract(spark, folder, "documents")
+    return spelling_variants.group_variants(spelling_variants.count_words(docs))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their middle last: form, sizes, and digests of the result and the restored text."""
+    docs = read_extract(spark, folder, "documents")
+    out = docs.select("doc_id", fill_in_middle.rearranged("doc_id", "text").alias("out"))
+    return out.select(
+        "doc_id",
+        "out.n",
+        "out.form",
+        "out.prefix_chars",
+        "out.middle_chars",
+        F.sha2("out.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("out.output", "out.form"), 256).alias("restored_sha256"),
+    )
