@@ -29,7 +29,7 @@ def _write(folder, overrides=None):
 
 def _load(spark, folder, ns, root):
     frames = {t: read_csv_with_schema(spark, f"{folder}/{t}", SCHEMAS[t]) for t in FILES}
-    return layouts.full_refresh(spark, frames, ns, f"{root}/catalog", f"{root}/staging")
+    return layouts.full_refresh(spark, frames, ns, f"{root}/catalog")
 
 
 def test_full_refresh_loads_rerun_and_rejects_bad_files(spark):
@@ -49,3 +49,29 @@ def test_full_refresh_loads_rerun_and_rejects_bad_files(spark):
     with pytest.raises(Exception):
         _load(spark, bad, ns, f"{root}/bad_run")
     assert {t: spark.table(n).count() for t, n in names.items()} == counts
+
+
+def test_a_refresh_that_stops_loses_nothing_and_is_finished_by_the_next(spark, monkeypatch):
+    root, ns = run_folder(spark, "test_refresh_stop"), run_namespace("test_refresh_stop")
+    _write(f"{root}/old")
+    names = _load(spark, f"{root}/old", ns, root)
+    old = {t: spark.table(n).count() for t, n in names.items()}
+    _write(f"{root}/new", {"customers": FILES["customers"] + "3,Bo,2026-01-02,EU\n"})
+
+    # The last table's write fails: all old tables stay.
+    with monkeypatch.context() as patch:
+        clustered = layouts.clustered
+        patch.setattr(layouts, "clustered", lambda df, spec: 1 / 0 if spec.name == "events" else clustered(df, spec))
+        with pytest.raises(ZeroDivisionError):
+            _load(spark, f"{root}/new", ns, root)
+    assert {t: spark.table(n).count() for t, n in names.items()} == old
+
+    # Stopped after everything was written, before the new tables took their places.
+    with monkeypatch.context() as patch:
+        finish, calls = layouts.finish_refresh, []
+        patch.setattr(layouts, "finish_refresh", lambda *args: calls.append(1) or (finish(*args) if len(calls) == 1 else 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            _load(spark, f"{root}/new", ns, root)
+    assert {t: spark.table(n).count() for t, n in names.items()} == old
+    layouts.finish_refresh(spark, ns)
+    assert {t: spark.table(n).count() for t, n in names.items()} == old | {"customers": old["customers"] + 1}

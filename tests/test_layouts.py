@@ -160,6 +160,19 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     assert back.count() == events.count() and back.exceptAll(events).count() == 0
 
 
+def test_compaction_fills_files_exactly(spark):
+    folder = run_folder(spark, "test_compact_exact")
+    rows = spark.range(1000).selectExpr("id", "IF(id < 900, 1, 2) AS part")
+    rows.repartition(5).write.partitionBy("part").parquet(f"{folder}/t")
+    before = glob.glob(f"{_local(folder)}/t/part=2/*.parquet")
+    done = layouts.compact_partitions(spark, f"{folder}/t", ["part"], F.col("part") == 1, 450, f"{folder}/one")
+    assert [tuple(r) for r in done.collect()] == [(1, 900, 5)]
+    sizes = [spark.read.parquet(f).count() for f in glob.glob(f"{_local(folder)}/t/part=1/*.parquet")]
+    assert sizes == [450, 450] and before == glob.glob(f"{_local(folder)}/t/part=2/*.parquet")
+    assert layouts.compact_partitions(spark, f"{folder}/t", ["part"], F.col("part") == 1, 450, f"{folder}/two").isEmpty()
+    assert sorted(r.id for r in spark.read.parquet(f"{folder}/t").collect()) == list(range(1000))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (0, 1, 2, 0, 1), (1, 0, 2, 2)])
 def test_merge_result_does_not_depend_on_batch_order(spark, order):
     folder = run_folder(spark, "test_batches")

@@ -51,6 +51,6 @@ def test_statement_runs_against_one_tenant_namespace(spark, tmp_path):
         spark.createDataFrame(rows, "event_year int, amount double").write.option(
             "path", f"{folder}/{ns}/events"
         ).saveAsTable(f"{ns}.events")
-        r = statements.run_for_namespace(spark, path, ns, ["events"], {"year": 2026}).collect()[0]
+        r = statements.run_for_namespace(spark, path, ns, {"year": 2026}).collect()[0]
         totals[tenant] = (r.n, r.total)
     assert totals == {"a": (2, 3.0), "b": (1, 10.0)}

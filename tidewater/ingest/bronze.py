@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.broadcast import broadcast_if_small
+from tidewater.sinks.files import stored
 
 BRONZE_COLUMNS = ("tenant_id", "batch_id", "ingested_at")
 
@@ -35,6 +36,19 @@ def append_by_name(spark: SparkSession, table: str, df: DataFrame) -> None:
     df.select(*stored).write.insertInto(table, overwrite=False)
 
 
+def append_batches(spark: SparkSession, table: str, feed: DataFrame, staging: str, batch: str = "batch_id") -> int:
+    """Append every batch of ``feed`` to ``table`` in ascending order; returns how many there were.
+
+    Each batch is an append of its own. The feed is stored by batch first, so that an
+    append reads only its own rows.
+    """
+    by_batch = stored(spark, feed.withColumn("batch", F.col(batch)).hint("rebalance", "batch"), staging, ["batch"])
+    batches = by_batch.select("batch").distinct().orderBy("batch").collect()
+    for row in batches:
+        append_by_name(spark, table, by_batch.where(F.col("batch").eqNullSafe(row.batch)))
+    return len(batches)
+
+
 def create_table_like(
     spark: SparkSession, table: str, schema: T.StructType, location: str, partition_by=()
 ) -> None:
@@ -64,8 +78,16 @@ class MissingRequiredColumn(ValueError):
 
 @dataclass
 class Conformed:
+    """Rows to be written once, and what was rejected, known when that is done."""
+
     rows: DataFrame
-    rejected_per_tenant: DataFrame
+    _counts: Observation
+    _tenants: list[str]
+
+    def rejected_per_tenant(self) -> dict[str, int]:
+        """Rejected rows of each tenant with settings. Waits until ``rows`` are written."""
+        counts = self._counts.get if self._tenants else {}
+        return {tenant: counts[f"rejected_{i}"] for i, tenant in enumerate(self._tenants)}
 
 
 def conform_schema(
@@ -80,7 +102,8 @@ def conform_schema(
     (``required_columns`` of the row for ``table_name``). Other source columns
     are dropped and ``tenant_id`` is added last. Fails with
     ``MissingRequiredColumn`` when the source lacks a required column: that
-    check reads only the small settings table.
+    check reads only the small settings table. Rejected rows are counted while the
+    others are written, without another scan.
     """
     cfg = settings.where(F.col("table_name") == table_name).select(
         F.col("tenant_id").alias("_tenant"), F.col("required_columns").alias("_required")
@@ -106,11 +129,15 @@ def conform_schema(
         "_reject", F.coalesce(F.arrays_overlap(F.col("_required"), null_names), F.lit(False))
     )
     cols = [f.name for f in target.fields] + ["tenant_id"]
-    rows = flagged.where(~F.col("_reject")).select(*cols)
-    rejected = flagged.where(F.col("_reject")).groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("rejected_rows")
-    )
-    return Conformed(rows, rejected)
+    tenants = sorted(r[0] for r in cfg.select("_tenant").distinct().collect())
+    counts = Observation()
+    if tenants:
+        rejected = [
+            F.count_if(F.col("_reject") & (F.col("tenant_id") == tenant)).alias(f"rejected_{i}")
+            for i, tenant in enumerate(tenants)
+        ]
+        flagged = flagged.observe(counts, *rejected)
+    return Conformed(flagged.where(~F.col("_reject")).select(*cols), counts, tenants)
 
 
 CONFORM_ORDERS_CHECK_SQL = """

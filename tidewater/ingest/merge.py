@@ -132,7 +132,7 @@ class MergeResult:
     partitions_dropped: int
 
 
-def _partition_filter(column: str, values: list) -> Column:
+def partition_filter(column: str, values: list) -> Column:
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
     if any(v is None for v in values):
@@ -182,16 +182,29 @@ def merge_into_table(
     if not affected:
         return MergeResult(applied, rejected, 0, 0)
 
-    base = current.where(_partition_filter(partition_column, affected))
+    base = current.where(partition_filter(partition_column, affected))
     merged = merge_latest(base, good, key, columns, precedence).withColumn(
         partition_column, F.expr(partition_expr)
     )
-    merged.select(*current.columns).hint("rebalance", partition_column).write.partitionBy(
+    rewritten, dropped = replace_partitions(spark, table, merged, affected, partition_column, version)
+    return MergeResult(applied, rejected, rewritten, dropped)
+
+
+def replace_partitions(
+    spark: SparkSession, table: str, rows: DataFrame, affected: Sequence, partition_column: str, version: str
+) -> tuple[int, int]:
+    """Make ``rows`` the content of the ``affected`` partitions of ``table``.
+
+    They are written to the new folder ``version``; then the catalog points the
+    partitions to it and drops those without rows. Returns how many of each there were.
+    """
+    columns = spark.table(table).schema
+    rows.select(*columns.names).hint("rebalance", partition_column).write.partitionBy(
         partition_column
     ).parquet(version)
     folders = {
         r.value: r.folder
-        for r in spark.read.schema(current.schema)
+        for r in spark.read.schema(columns)
         .parquet(version)
         .select(
             F.col(partition_column).alias("value"),
@@ -211,7 +224,7 @@ def merge_into_table(
             part = f"PARTITION ({partition_column} = {_partition_literal(value)})"
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {part}")
     spark.catalog.refreshTable(table)
-    return MergeResult(applied, rejected, len(folders), len(affected) - len(folders))
+    return len(folders), len(affected) - len(folders)
 
 
 MERGE_ORDERS_CHECK_SQL = """

@@ -13,13 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.ingest import bronze, changes, merge, tenants
+from tidewater.ingest import bronze, changes, merge, sequences, tenants
 from tidewater.model import EXTRACT_OF_TABLE, SPECS
 from tidewater.operators import graph
-from tidewater.plans import activity, approx, counts, models, quality, reports, sales, statements
+from tidewater.plans import (
+    activity,
+    approx,
+    counts,
+    documents,
+    models,
+    quality,
+    reports,
+    sales,
+    statements,
+    tenant_pack,
+)
 from tidewater.session import ensure_namespace, run_folder, run_namespace
 from tidewater.sinks import json_export, layouts
-from tidewater.sinks.files import stored
+from tidewater.sinks.files import stored, write_parquet
 from tidewater.sources import landing
 from tidewater.sources.extracts import Extracts
 
@@ -274,10 +285,15 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Store the conformed order changes, and beside them how many rows each tenant had rejected."""
     x = Extracts(spark, root)
-    return bronze.conform_schema(
-        x.order_updates, bronze.ORDER_TARGET, x.tenant_sources, "orders"
-    ).rows
+    folder = run_folder(spark, "conform_schema")
+    conformed = bronze.conform_schema(x.order_updates, bronze.ORDER_TARGET, x.tenant_sources, "orders")
+    rows = stored(spark, conformed.rows, f"{folder}/orders")
+    rejected = [(tenant, n) for tenant, n in conformed.rejected_per_tenant().items()]
+    counts = spark.createDataFrame(rejected, "tenant_id string, rejected_rows bigint")
+    write_parquet(counts.coalesce(1), f"{folder}/rejected")
+    return rows
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -291,27 +307,13 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
-APPEND_GROUPS = 12
-
-
 def table_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append the order change feed to an empty table in ascending batch order.
-
-    The batch ids (one per extract run, so their number grows with time, not
-    with rows) are sorted and cut into at most ``APPEND_GROUPS`` runs of
-    consecutive batches; each run is one append that matches columns by name
-    and never touches stored rows.
-    """
+    """Append the order change feed, one extract run after the other, to an empty table."""
     x = Extracts(spark, root)
     folder, ns = _fresh_namespace(spark, "table_append")
-    feed = x.order_updates
     table = f"{ns}.order_changes"
-    bronze.create_table_like(spark, table, feed.schema, f"{folder}/order_changes")
-    batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
-    bronze.append_by_name(spark, table, feed.limit(0))
-    size = max(1, -(-len(batches) // APPEND_GROUPS))
-    for i in range(0, len(batches), size):
-        bronze.append_by_name(spark, table, feed.where(F.col("batch_id").isin(batches[i : i + size])))
+    bronze.create_table_like(spark, table, x.order_updates.schema, f"{folder}/order_changes")
+    bronze.append_batches(spark, table, x.order_updates, f"{folder}/batches")
     return spark.table(table)
 
 
@@ -337,6 +339,39 @@ def landing_scan_parquet(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SEQUENCE_INGEST_DAY = dt.date(2026, 4, 15)
+
+
+def sequence_sources(x: Extracts) -> list[sequences.SequenceSource]:
+    """Customers, order lines (of their order's tenant) and events, by their ids."""
+    owners = x.orders.select("order_id", "tenant_id").distinct()
+    return [
+        sequences.SequenceSource("customers", x.customers, "customer_id"),
+        sequences.SequenceSource("order_items", x.order_lines.join(owners, "order_id"), "order_item_id"),
+        sequences.SequenceSource("events", x.events, "event_id", ("ingested_at", "batch_id")),
+    ]
+
+
+def sequence_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load customers, order lines and events in two steps by their ids; audit rows of both.
+
+    The first load goes up to the middle of each source's ids, the second to their end.
+    """
+    x = Extracts(spark, root)
+    folder, prefix = run_folder(spark, "sequence_ingest"), f"{run_namespace('sequence')}_"
+    ids = {"customers": (x.customers, "customer_id"), "order_items": (x.order_lines, "order_item_id"), "events": (x.events, "event_id")}
+    ends = {name: df.agg(F.min(key), F.max(key)).first() for name, (df, key) in ids.items()}
+    middle = {name: None if low is None else (low + high) // 2 for name, (low, high) in ends.items()}
+    last = {name: high for name, (_, high) in ends.items()}
+    audits = [
+        sequences.sequence_load(
+            spark, x.tenant_sources, sequence_sources(x), highs, load_no, SEQUENCE_INGEST_DAY, folder, prefix
+        )
+        for load_no, highs in enumerate((middle, last), 1)
+    ]
+    return audits[0].unionByName(audits[1])
+
+
 # Tables and statements ------------------------------------------------------
 
 
@@ -372,6 +407,19 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
     return statements.results_as_json(results)
 
 
+def tenant_query_pack(spark: SparkSession, root: str) -> DataFrame:
+    """Run the four stored reports in every tenant's namespace; row counts and amounts."""
+    x = Extracts(spark, root)
+    folder, prefix = run_folder(spark, "tenant_query_pack"), f"{run_namespace('pack')}_"
+    names = {r.tenant_id: r.namespace for r in x.tenant_sources.select("tenant_id", "namespace").distinct().collect()}
+    namespaces = {tenant: f"{prefix}{name}" for tenant, name in names.items()}
+    tables = {name: x.table(extract) for name, extract in EXTRACT_OF_TABLE.items()}
+    tenant_pack.provision_tenants(tables, namespaces, f"{folder}/tables")
+    params = statements.report_parameters(REPORT_YEAR, REPORT_MONTHS[0], REPORT_MONTHS[-1], ENRICHED_MONTH)
+    overview = tenant_pack.tenant_reports(spark, namespaces, params, f"{folder}/reports")
+    return overview.withColumn("namespace", F.substring("namespace", len(prefix) + 1, 1000))
+
+
 # Layouts --------------------------------------------------------------------
 
 
@@ -476,6 +524,15 @@ def bronze_json_export(spark: SparkSession, root: str) -> DataFrame:
     return json_export.read_ndjson(spark, published.path, result.schema)
 
 
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Export one nested JSON document per order and read the export back."""
+    x = Extracts(spark, root)
+    result = documents.order_documents(x.orders, x.customers, x.order_lines, x.products)
+    path = f"{run_folder(spark, 'order_documents')}/orders"
+    json_export.export_ndjson(result, path)
+    return json_export.read_ndjson(spark, path, result.schema)
+
+
 # Approximate answers and sampling -------------------------------------------
 
 SAMPLE_FRACTION = 0.01

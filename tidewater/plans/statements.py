@@ -7,7 +7,7 @@ read on every run, so editing it changes the next result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
@@ -46,6 +46,17 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def report_parameters(year: int, first_month: int, last_month: int, month: int) -> dict[str, dict[str, int]]:
+    """The parameters of each report statement; see ``run_reports``."""
+    span = {"year": year, "first_month": first_month, "last_month": last_month}
+    return {
+        "daily_event_summary": span,
+        "enriched_events": {"year": year, "month": month},
+        "purchase_order_details": span,
+        "customer_revenue": {"year": year},
+    }
+
+
 def run_reports(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -60,13 +71,7 @@ def run_reports(
     purchase details, ``month`` that of the enriched events.
     """
     register_tables(tables)
-    span = {"year": year, "first_month": first_month, "last_month": last_month}
-    params = {
-        "daily_event_summary": span,
-        "enriched_events": {"year": year, "month": month},
-        "purchase_order_details": span,
-        "customer_revenue": {"year": year},
-    }
+    params = report_parameters(year, first_month, last_month, month)
     return {name: run_statement(spark, statement_path(name), params[name]) for name in REPORT_STATEMENTS}
 
 
@@ -85,23 +90,15 @@ def results_as_json(results: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def namespace_tables(spark: SparkSession, namespace: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """The tables ``names`` of one tenant namespace, keyed by plain table name."""
-    return {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
-
-
 def run_for_namespace(
-    spark: SparkSession,
-    path: str | Path,
-    namespace: str,
-    names: Sequence[str],
-    params: Mapping[str, Any] | None = None,
+    spark: SparkSession, path: str | Path, namespace: str, params: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a stored statement against one tenant's same-named tables.
+    """Run a stored statement with the namespace's tables under their plain names.
 
-    The statement's plain table names are bound to ``<namespace>.<name>``, so
-    one canonical text serves every tenant and never reads another tenant's
-    tables.
+    The statement runs in a session of its own whose current namespace is
+    ``namespace``. That session has no temporary views, so a plain name can only mean
+    the namespace's own table, and runs for several namespaces do not disturb each other.
     """
-    register_tables(namespace_tables(spark, namespace, names))
-    return run_statement(spark, path, params)
+    own = spark.newSession()
+    own.catalog.setCurrentDatabase(namespace)
+    return run_statement(own, path, params)

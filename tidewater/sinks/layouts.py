@@ -15,9 +15,10 @@ large one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,19 +90,6 @@ def table_ddl(spec: TableSpec, table: str, schema: T.StructType, location: str)
     return " ".join(parts)
 
 
-def create_table(spark: SparkSession, spec: TableSpec, table: str, schema: T.StructType, location: str) -> None:
-    """Drop ``table`` if it exists and create it empty with the spec's layout."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(table_ddl(spec, table, schema, location))
-
-
-def load_table(df: DataFrame, spec: TableSpec, table: str) -> None:
-    """Replace the rows of an existing table with ``df``, clustered by its layout."""
-    spark = df.sparkSession
-    data = clustered(with_derived(df, spec), spec).select(*spark.table(table).columns)
-    data.write.insertInto(table, overwrite=True)
-
-
 def partition_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Stored row count per partition, read back from the table."""
     return spark.table(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
@@ -128,44 +116,45 @@ def write_sorted_files(df: DataFrame, path: str, sort_by: Sequence[str]) -> None
     df.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
 
 
-def stage_and_check(spark: SparkSession, frames: dict[str, DataFrame], staging: str) -> dict[str, DataFrame]:
-    """Write every frame to staging Parquet (parsing every value) and read them back.
-
-    Writing all columns forces every value of every input to be parsed, so a
-    malformed row fails here, before any stored table is touched.
-    """
-    staged = {}
-    for name, df in frames.items():
-        path = f"{staging}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    return staged
+NEXT = "__next"  # after the name of a table that is being loaded
+COMPLETE = "refresh__complete"  # a view that exists while new tables take their places
 
 
 def full_refresh(
-    spark: SparkSession,
-    frames: dict[str, DataFrame],
-    namespace: str,
-    location: str,
-    staging: str,
+    spark: SparkSession, frames: dict[str, DataFrame], namespace: str, location: str
 ) -> dict[str, str]:
-    """Replace the five model tables of ``namespace`` with ``frames``.
-
-    Every input is parsed into staging first; only then is each table dropped,
-    recreated with its layout (customers by signup day, products in 8
-    buckets, orders and order lines by month in 16 buckets, events by stored
-    year, month and day in 16 buckets) and loaded. A malformed input fails the
-    job before any table changes. Returns the table names.
+    """Replace the model tables of ``namespace`` with ``frames``; returns their names.
+
+    Every input is parsed and written in full, with its table's layout (customers by
+    signup day, products in 8 buckets, orders and order lines by month in 16 buckets,
+    events by stored year, month and day in 16 buckets), as a new table beside the old
+    one. When all are complete, one entry in the catalog records that, and the new
+    tables take the place of the old ones. A failure before that leaves every old table
+    as it was; one after it is made good by ``finish_refresh``, with which the next
+    refresh begins. Files of replaced tables stay for the owner of the folder to remove.
     """
-    staged = stage_and_check(spark, frames, staging)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    names = {}
-    for table, df in staged.items():
-        name = f"{namespace}.{table}"
-        create_table(spark, SPECS[table], name, df.schema, f"{location}/{table}")
-        load_table(df, SPECS[table], name)
-        names[table] = name
-    return names
+    finish_refresh(spark, namespace)
+    version = uuid.uuid4().hex
+    for table, df in frames.items():
+        new = f"{namespace}.{table}{NEXT}"
+        spark.sql(f"DROP TABLE IF EXISTS {new}")  # left by a refresh that failed
+        spark.sql(table_ddl(SPECS[table], new, df.schema, f"{location}/{version}/{table}"))
+        data = clustered(with_derived(df, SPECS[table]), SPECS[table])
+        data.select(*spark.table(new).columns).write.insertInto(new, overwrite=True)
+    spark.sql(f"CREATE VIEW {namespace}.{COMPLETE} AS SELECT '{version}' AS version")
+    finish_refresh(spark, namespace)
+    return {table: f"{namespace}.{table}" for table in frames}
+
+
+def finish_refresh(spark: SparkSession, namespace: str) -> None:
+    """If a refresh is recorded as complete, put its tables in place of the old ones."""
+    if not spark.catalog.tableExists(f"{namespace}.{COMPLETE}"):
+        return
+    for table in [t.name for t in spark.catalog.listTables(namespace) if t.name.endswith(NEXT)]:
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table.removesuffix(NEXT)}")
+        spark.sql(f"ALTER TABLE {namespace}.{table} RENAME TO {namespace}.{table.removesuffix(NEXT)}")
+    spark.sql(f"DROP VIEW {namespace}.{COMPLETE}")
 
 
 def compact_partitions(
@@ -178,53 +167,45 @@ def compact_partitions(
 ) -> DataFrame:
     """Rewrite the selected partitions of a partitioned Parquet folder into fewer files.
 
-    Each selected partition gets ``ceil(rows / rows_per_file)`` files (never
-    more than it had); rows are spread over them by hash, so even a huge
-    partition is written by several tasks. The rewritten partitions are
-    staged first and then replace the originals with dynamic partition
-    overwrite; other partitions are not touched. Returns per-partition row
-    and file counts before the rewrite.
+    A partition gets ``ceil(rows / rows_per_file)`` files; one that has no more than that
+    stays as it is. Each file takes the next ``rows_per_file`` rows of its partition: the
+    rows' numbers follow from the row counts of the files they lie in, so a large
+    partition is written by several tasks without a hash that would fill files unevenly.
+    The new files are staged first and then replace the partitions with dynamic
+    partition overwrite. Returns row and file counts of the rewritten partitions before.
     """
-    table = spark.read.parquet(path)
-    chosen = table.where(selected)
-    stats = (
-        chosen.groupBy(*partition_cols)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.col("_metadata.file_path")).alias("files_before"),
-        )
-        .withColumn(
-            "_files",
-            F.least(
-                F.col("files_before"),
-                F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file))),
-            ).cast("int"),
-        )
-    )
-    before = stats.collect()
-    if not before:
-        return spark.createDataFrame([], stats.schema).drop("_files")
-    plan = F.broadcast(spark.createDataFrame(before, stats.schema).select(*partition_cols, "_files"))
-
-    def spread(df: DataFrame) -> DataFrame:
-        """Rows of each partition hashed over its planned number of files."""
-        return (
-            df.join(plan, list(partition_cols))
-            .withColumn("_file", F.pmod(F.xxhash64(*table.columns), F.col("_files")))
-            .repartition(*[F.col(c) for c in partition_cols], F.col("_file"))
-            .select(*table.columns)
+    parts, table = list(partition_cols), spark.read.parquet(path)
+    source = F.col("_metadata.file_path").alias("_source")
+    files = table.where(selected).groupBy(*parts, source).agg(F.count(F.lit(1)).alias("_rows"))
+    in_order = Window.partitionBy(*parts).orderBy("_source")
+    earlier = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    files = files.select(
+        *parts,
+        "_source",
+        F.coalesce(earlier, F.lit(0)).alias("_before"),
+        F.sum("_rows").over(whole).alias("rows"),
+        F.count(F.lit(1)).over(whole).alias("files_before"),
+    ).where(F.ceil(F.col("rows") / rows_per_file) < F.col("files_before"))
+    files.write.mode("overwrite").parquet(f"{staging}/files")
+    files = spark.read.schema(files.schema).parquet(f"{staging}/files")
+
+    def write(numbered: DataFrame, target: str, keep: Sequence[str] = ()) -> None:
+        """One file for each ``_file`` of a partition."""
+        (
+            numbered.repartition(*parts, "_file")
+            .select(*table.columns, *keep)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", rows_per_file)
+            .partitionBy(*parts)
+            .parquet(target)
         )
 
-    def write(df: DataFrame, target: str) -> None:
-        df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(
-            *partition_cols
-        ).parquet(target)
-
-    write(spread(chosen), staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write(spread(spark.read.parquet(staging)), path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.createDataFrame(before, stats.schema).drop("_files")
+    row = table.where(selected).select("*", source, F.col("_metadata.row_index").alias("_index"))
+    number = F.floor((F.col("_before") + F.col("_index")) / rows_per_file).cast("int")
+    numbered = row.join(files.select("_source", "_before"), "_source").withColumn("_file", number)
+    write(numbered, f"{staging}/rows", ["_file"])
+    staged = T.StructType([*table.schema.fields]).add("_file", T.IntegerType())
+    write(spark.read.schema(staged).parquet(f"{staging}/rows"), path)
+    return files.select(*parts, "rows", "files_before").distinct()

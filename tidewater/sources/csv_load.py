@@ -2,8 +2,8 @@
 
 Columns bind by position to the declared schema; ``FAILFAST`` makes a
 malformed row fail the read. Spark parses lazily and skips columns a plan
-does not use, so callers stage every column (see ``layouts.stage_and_check``)
-before trusting that a file is clean.
+does not use, so callers write every column somewhere (as ``layouts.full_refresh``
+does) before trusting that a file is clean.
 """
 
 from __future__ import annotations
