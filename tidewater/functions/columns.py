@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.model import MONEY
 
@@ -17,6 +18,11 @@ ADD_TO_CART = "ADD_TO_CART"
 PURCHASE = "PURCHASE"
 
 
+def columns_ddl(schema: T.StructType) -> str:
+    """The columns of ``schema`` as they stand in a ``CREATE TABLE`` statement, all nullable."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

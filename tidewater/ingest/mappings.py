@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import columns_ddl
 from tidewater.session import ensure_namespace
-from tidewater.sinks.tenant_tables import columns_ddl
 
 MAPPING_SCHEMA = "tenant_id string, table_name string, position int, source_column string, target_column string, target_type string"
 
