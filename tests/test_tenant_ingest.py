@@ -1,4 +1,5 @@
 from helpers import assert_same_rows, assert_schema, duck_rows
+from pyspark.sql import functions as F
 
 from tidewater import jobs
 from tidewater.ingest import tenants
@@ -26,7 +27,26 @@ def test_tenant_ingest_rerun_is_stable(spark, sf01):
     prefix = f"{run_namespace('rerun')}_"
     args = (spark, x.tenant_sources, feeds, jobs.INGEST_HIGH, "b1", jobs.INGEST_AT, root, prefix)
     first = sorted(map(tuple, tenants.tenant_ingest(*args).collect()))
-    marks = sorted(map(tuple, spark.read.parquet(f"{root}/watermarks/current").collect()))
+    marks = sorted(map(tuple, tenants.watermark_state(spark, f"{root}/watermarks", x.tenant_sources).collect()))
     again = sorted(map(tuple, tenants.tenant_ingest(*args).collect()))
     assert first == again
-    assert sorted(map(tuple, spark.read.parquet(f"{root}/watermarks/current").collect())) == marks
+    assert sorted(map(tuple, tenants.watermark_state(spark, f"{root}/watermarks", x.tenant_sources).collect())) == marks
+
+
+def test_nothing_enabled_gives_an_empty_audit(spark, sf001):
+    x = Extracts(spark, sf001)
+    feeds = [tenants.order_feed(x.order_updates, x.orders)]
+    root, prefix = run_folder(spark, "tenant_ingest_none"), f"{run_namespace('none')}_"
+    audit = tenants.tenant_ingest(
+        spark, x.tenant_sources.withColumn("enabled", F.lit(False)), feeds, jobs.INGEST_HIGH, "b1", jobs.INGEST_AT, root, prefix
+    )
+    assert audit.count() == 0
+
+
+def test_watermarks_advance_after_the_merge_and_outlive_the_run(spark, sf001, monkeypatch):
+    home = run_folder(spark, "test_watermarks")
+    first = sorted(map(tuple, jobs.advance_watermark(spark, sf001, home, "one").collect()))
+    read, state = [], tenants.watermark_state
+    monkeypatch.setattr(tenants, "watermark_state", lambda *args: read.append(state(*args)) or read[-1])
+    assert sorted(map(tuple, jobs.advance_watermark(spark, sf001, home, "two").collect())) == first
+    assert set(first) <= set(map(tuple, read[0].collect()))

@@ -4,7 +4,8 @@ For every enabled tenant source of a change-feed table the run
 
 1. fixes the upper bound ``high`` before extracting,
 2. extracts the tenant's changes with ``low <= updated_at <= high``,
-3. lands them under ``<tenant>/<table>/ingest_date=<day>/batch_id=<batch>/``,
+3. lands those of all tenants in one scan of the feed, under tenant, table, ingest date
+   and batch,
 4. reads the landed batch back, casts it to the target table's column types
    and stamps ``batch_id`` and ``ingested_at`` (``tenant_id`` is a column of
    the feed),
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from tidewater.ingest import merge
 from tidewater.session import ensure_namespace
 from tidewater.sources import landing
+from tidewater.streaming.sinks import add_version, latest_version
 
 
 @dataclass(frozen=True)
@@ -107,14 +109,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
-def _landed(spark: SparkSession, root: str, tenant: str, spec: FeedSpec) -> DataFrame:
-    """What is landed of a tenant's feed; without rows if it never had a change."""
-    schema = spec.feed.schema
-    if not _exists(spark, landing.table_dir(root, tenant, spec.table_name)):
-        return spark.createDataFrame([], schema)
-    return landing.scan_landed_parquet(spark, root, tenant, spec.table_name, schema)
-
-
 def _write_batch_partition(df: DataFrame, path: str) -> None:
     """Replace only this batch's partition of a ``batch_id``-partitioned folder."""
     spark = df.sparkSession
@@ -127,11 +121,9 @@ def _write_batch_partition(df: DataFrame, path: str) -> None:
 
 
 def watermark_state(spark: SparkSession, state_path: str, settings: DataFrame) -> DataFrame:
-    """Current watermark per tenant and table: the state table, else the settings."""
-    seeded = settings.select("tenant_id", "table_name", "watermark_ts")
-    if not _exists(spark, f"{state_path}/current"):
-        return seeded
-    return spark.read.parquet(f"{state_path}/current")
+    """Current watermark per tenant and table: the newest stored state, else the settings."""
+    stored = latest_version(spark, state_path)
+    return settings.select("tenant_id", "table_name", "watermark_ts") if stored is None else stored
 
 
 def tenant_ingest(
@@ -183,21 +175,23 @@ def tenant_ingest(
 
     audits = []
     for spec in feeds:
-        for row in [p for p in plan if p.table_name == spec.table_name]:
+        sources = [p for p in plan if p.table_name == spec.table_name]
+        if not sources:
+            continue
+        lows = [(p.tenant_id, bounds_rows[(p.tenant_id, spec.table_name)].low) for p in sources]
+        bounds = F.broadcast(spark.createDataFrame(lows, "tenant_id string, low timestamp_ntz"))
+        high_of_batch = F.lit(bounds_rows[(sources[0].tenant_id, spec.table_name)].high)
+        extract = (
+            spec.feed.where(F.col("updated_at") <= high_of_batch)
+            .join(bounds, "tenant_id")
+            .where("low IS NULL OR updated_at >= low")
+            .select(*spec.feed.columns)
+        )
+        all_landed = landing.land_for_tenants(extract, landing_root, spec.table_name, ingested_at.date(), batch_id)
+        for row in sources:
             tenant = row.tenant_id
             b = bounds_rows[(tenant, spec.table_name)]
-            cond = (F.col("tenant_id") == tenant) & (F.col("updated_at") <= F.lit(b.high))
-            if b.low is not None:
-                cond = cond & (F.col("updated_at") >= F.lit(b.low))
-            batch = spec.feed.where(cond).withColumn("batch_id", F.lit(batch_id))
-            landing.land_parquet(
-                batch, landing_root, spec.table_name, [tenant], F.lit(ingested_at.date())
-            )
-            landed = (
-                _landed(spark, landing_root, tenant, spec)
-                .where(F.col("batch_id") == batch_id)
-                .select(*spec.feed.columns)
-            )
+            landed = all_landed.where(F.col(landing.FOR_TENANT) == tenant).select(*spec.feed.columns)
             target_types = {f.name: f.dataType for f in spec.initial.schema.fields}
             conformed = [
                 F.col(c).try_cast(target_types[c]).alias(c) if c in target_types else F.col(c)
@@ -259,11 +253,12 @@ def tenant_ingest(
                 )
             )
 
-    audit = audits[0]
-    for a in audits[1:]:
+    audit = spark.createDataFrame([], AUDIT_SCHEMA)
+    for a in audits:
         audit = audit.unionByName(a)
     _write_batch_partition(audit.withColumn("batch_id", F.lit(batch_id)), audit_path)
-    this_audit = spark.read.parquet(audit_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+    stored_schema = T.StructType([*AUDIT_SCHEMA.fields]).add("batch_id", T.StringType())
+    this_audit = spark.read.schema(stored_schema).parquet(audit_path).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     state = watermark_state(spark, state_path, settings)
     advanced = (
@@ -280,9 +275,7 @@ def tenant_ingest(
             F.greatest(F.col("watermark_ts"), F.col("_new")).alias("watermark_ts"),
         )
     )
-    version = f"{state_path}/batch={batch_id}"
-    advanced.coalesce(1).write.mode("overwrite").parquet(version)
-    spark.read.parquet(version).coalesce(1).write.mode("overwrite").parquet(f"{state_path}/current")
+    add_version(advanced, state_path)
     return this_audit.select(*AUDIT_SCHEMA.names)
 
 

@@ -9,6 +9,7 @@ write below the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,15 +263,19 @@ def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
     return changes.incremental_extract(x.order_updates, x.tenant_sources, "orders", INGEST_HIGH)
 
 
-def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Compute the new watermarks and persist them as the state table."""
+def advance_watermark(
+    spark: SparkSession, root: str, home: str | None = None, batch_id: str = "ingest-2026-03-01"
+) -> DataFrame:
+    """Merge the changes since the stored watermarks, then advance these; returns all of them.
+
+    ``home`` keeps the tenants' tables, the audit and the watermarks. A later run with the
+    same ``home`` and another ``batch_id`` goes on from there; without it a run starts anew.
+    """
     x = Extracts(spark, root)
-    marks = changes.advance_watermarks(
-        x.tenant_sources,
-        {"orders": (x.order_updates, "order_id"), "products": (x.product_updates, "product_id")},
-        INGEST_HIGH,
-    )
-    return stored(spark, marks, f"{run_folder(spark, 'watermarks')}/state")
+    home = home or run_folder(spark, "advance_watermark")
+    _ingest_changes(spark, x, home, batch_id)
+    state = tenants.watermark_state(spark, f"{home}/watermarks", x.tenant_sources)
+    return state.where(F.col("table_name").isin("orders", "products")).select("tenant_id", "table_name", "watermark_ts")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -597,20 +602,16 @@ INGEST_BATCH = "ingest-2026-03-01"
 INGEST_AT = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
-def tenant_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental batch of order and product changes for every enabled tenant."""
-    x = Extracts(spark, root)
+def _ingest_changes(spark: SparkSession, x: Extracts, home: str, batch_id: str) -> DataFrame:
+    """One batch of order and product changes; the tenants' namespaces belong to ``home``."""
     feeds = [
         tenants.order_feed(x.order_updates, x.orders),
         tenants.product_feed(x.product_updates, x.products),
     ]
-    return tenants.tenant_ingest(
-        spark,
-        x.tenant_sources,
-        feeds,
-        INGEST_HIGH,
-        INGEST_BATCH,
-        INGEST_AT,
-        run_folder(spark, "tenant_ingest"),
-        namespace_prefix=f"{run_namespace('ingest')}_",
-    )
+    prefix = f"tw_{hashlib.sha256(home.encode()).hexdigest()[:12]}_"
+    return tenants.tenant_ingest(spark, x.tenant_sources, feeds, INGEST_HIGH, batch_id, INGEST_AT, home, prefix)
+
+
+def tenant_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental batch of order and product changes for every enabled tenant."""
+    return _ingest_changes(spark, Extracts(spark, root), run_folder(spark, "tenant_ingest"), INGEST_BATCH)
