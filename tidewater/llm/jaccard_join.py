@@ -9,6 +9,10 @@ pairs of partitions, more than ``k`` in all. Differences spoil at most ``k``
 partitions, so linked sets agree on at least one, and its content, hashed, is
 a signature both have. No link is lost.
 
+There are some more partitions than ``k``, so linked sets agree on several. A
+document that shares fewer signatures than that with all others together has no
+link, however common the passages are that it does share.
+
 Candidates are then checked in full, without comparing all pairs of a large
 group. A document with too many shingles that no other candidate has differs
 too much from all of them and is set aside. Each of the rest is compared with
@@ -38,6 +42,7 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 
 BAND_RATIO = 1.6  # largest to smallest set size in a band
+SPARE = 6  # one partition more for so many possible differences
 
 _ODD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 
@@ -75,21 +80,22 @@ def band_of(size: int) -> int:
     return int(np.floor(np.log(size) / np.log(BAND_RATIO) + 1e-9))
 
 
-def signatures(values: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
+def signatures(values: np.ndarray, percent: int = SIMILAR_PERCENT) -> tuple[np.ndarray, int]:
     """PartEnum signatures of a set in its own band and, if a linked set can be there, the next.
 
     In a pair of partitions the subsets of one are enumerated. An empty
     partition says little, so its signature is left out unless the set has so
-    many that a linked one might agree on nothing else.
+    many that a linked one might agree on nothing else. Also gives the least number
+    of signatures that the set shares with any linked one.
     """
-    size, out = len(values), []
+    size, out, least = len(values), [], []
     if not size:
-        return values
+        return values, 0
     scrambled = mixed(values + _ODD[1])
     for band in range(band_of(size), band_of(int(size * 100 // percent)) + 1):
         largest = int(np.ceil(BAND_RATIO ** (band + 1)))
         differences = 2 * largest * (100 - percent) // (100 + percent)
-        pairs = (differences + 2 + differences // 12) // 2 if differences else 1
+        pairs = (differences + 2 + differences // SPARE) // 2 if differences else 1
         partitions = 2 * pairs if differences else 1
         part = (scrambled % np.uint64(partitions)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -98,8 +104,10 @@ def signatures(values: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray
         sums[filled] = np.add.reduceat(values[order], starts)
         names = np.arange(partitions, dtype=np.uint64) * _ODD[2] + np.uint64(band)
         found = mixed(mixed(sums) + names)
-        out.append(found if partitions - len(filled) >= partitions - differences else found[filled])
-    return np.concatenate(out)
+        agree = len(filled) - differences  # filled partitions that no difference can spoil
+        out.append(found if agree <= 0 else found[filled])
+        least.append(max(agree, 1))
+    return np.concatenate(out), min(least)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -107,14 +115,16 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterato
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             sets = [shingles(t, size) for t in part["text"].to_pylist()]
+            signed = [signatures(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([found.view(np.int64) for found, _ in signed], pa.list_(pa.int64())),
+                    pa.array([least for _, least in signed], pa.int32()),
                 ],
-                ["doc_id", "n_shingles", "content", "signatures"],
+                ["doc_id", "n_shingles", "content", "signatures", "least"],
             )
 
 
@@ -147,6 +157,19 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(names)], ["shingle", "doc_id"])
 
 
+def _sharing_enough(groups: DataFrame, least: DataFrame) -> DataFrame:
+    """``groups`` with ``least``, without documents that share fewer signatures than that.
+
+    Some others then share fewer, too, so there is a second pass.
+    """
+    for name in ("sharing_enough", "still_sharing"):
+        counts = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).join(least, "doc_id")
+        enough = groups.select("signature", "doc_id").join(counts.where("n >= least").drop("n"), "doc_id")
+        shared = enough.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
+        groups = stored(enough.join(shared, "signature"), name)
+    return groups
+
+
 def _too_different(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Ids of candidates whose own shingles alone rule out every link.
 
@@ -191,7 +214,7 @@ def _unconnected(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` with each document's ``component``, without those of one component only."""
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     known = groups.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    known = stored(known.select("signature", "doc_id", "component"), "group_components")
+    known = stored(known.select("signature", "doc_id", "least", "component"), "group_components")
     mixed_groups = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return known.join(mixed_groups.where("low != high").select("signature"), "signature")
 
@@ -206,7 +229,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     sets = stored(
         docs.mapInArrow(
             lambda batches: _sets(batches, size, percent),
-            "doc_id long, n_shingles long, content binary, signatures array<long>",
+            "doc_id long, n_shingles long, content binary, signatures array<long>, least int",
         ),
         "shingle_sets",
     )
@@ -221,6 +244,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
         "after", F.lead("doc_id").over(by_signature)
     )
     groups = stored(near.where("before != doc_id OR after != doc_id").select("signature", "doc_id"), "shared_signatures")
+    groups = _sharing_enough(groups, filled.select("doc_id", "least"))
     texts = stored(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
 
     apart = stored(_too_different(texts, filled.select("doc_id", "n_shingles"), size, percent), "unlinked")
@@ -231,7 +255,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     links = links.union(_compare(_leaders(rest, "lot"), texts, size, percent))
     rest = stored(_unconnected(groups, links), "unconnected")
     other = rest.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = rest.join(other, "signature").where("component < other").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = rest.join(other, "signature").where("component < other").groupBy("doc_id", "b", "least").count()
+    pairs = pairs.where("count >= least").select(F.col("doc_id").alias("a"), "b")
     links = links.union(_compare(pairs, texts, size, percent))
 
     components = connected_components(links).withColumnRenamed("node", "first")
