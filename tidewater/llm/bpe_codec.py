@@ -32,6 +32,10 @@ PIECE_CHARS = 1 << 16
 # white space, so a text may be cut between the two without changing a match.
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
+# The pattern engine runs out of stack on hundreds of thousands of white-space
+# characters in a row. These are the characters it counts as white space.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """Path of a rank file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
@@ -66,8 +70,21 @@ def encoding(rank_data: bytes) -> tiktoken.Encoding:
 
 
 def encode_one(coder: tiktoken.Encoding, text: str | None, piece_chars: int = PIECE_CHARS) -> bytes:
+    """Token ids of a whole text.
+
+    In a very long run of white space the split pattern would match all but the
+    last character, or the whole run at the end of a text; that match is encoded
+    without the pattern.
+    """
+    text = text or ""
     ids: list[int] = []
-    for piece in safe_pieces(text or "", piece_chars):
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        for piece in safe_pieces(text[start : run.start()], piece_chars):
+            ids += coder.encode_ordinary(piece)
+        start = run.end() if run.end() == len(text) else run.end() - 1
+        ids += coder._encode_single_piece(text[run.start() : start])
+    for piece in safe_pieces(text[start:], piece_chars):
         ids += coder.encode_ordinary(piece)
     return np.array(ids, "<u4").tobytes()
 

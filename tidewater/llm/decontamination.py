@@ -7,9 +7,10 @@ the passage is laid over the document and compared word by word.
 
 A document is contaminated by an item when, at one alignment, it holds at least
 ``MIN_SHARE`` of the item's words, or ``MIN_RUN`` matching words in a stretch
-of which four fifths match. Items shorter than a mask have no seed and are
-found nowhere; NULL and empty texts contain nothing. Items with equal words
-count as one, under the smallest id.
+of which four fifths match. Items shorter than a mask have no seed; their few
+words stand in many clean texts, so only a document that consists of nothing
+else counts. NULL and empty texts contain nothing. Items with equal words count
+as one, under the smallest id.
 
 Everything is built from DataFrame functions. Seeds and hits are narrow rows;
 texts are joined only with documents that have a hit.
@@ -79,6 +80,21 @@ def _longest_run(matches: Column) -> Column:
     return F.aggregate(matches, start, step, lambda state: state["best"])
 
 
+def _whole_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents whose words are exactly those of an item without seeds."""
+    most = MASKS[0][-1]
+    parts = F.split(F.lower("text"), _BETWEEN_WORDS)
+    # Splitting stops early in longer texts. An empty part may stand at either end.
+    short = docs.where(F.size(F.split("text", _BETWEEN_WORDS, most + 3)) <= most + 2)
+    n = F.size("item_words")
+    return (
+        short.select("doc_id", parts.alias("parts"))
+        .select("doc_id", F.filter("parts", lambda w: w != "").alias("item_words"), (F.col("parts")[0] == "").alias("gap"))
+        .join(items.where(n.between(1, most)), "item_words")
+        .select("doc_id", "item_id", n.alias("n"), (-F.col("gap").cast("int")).alias("before"))
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per contaminated document and benchmark item.
 
@@ -91,8 +107,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select("item_id", F.filter(word_list("text"), lambda w: w != "").alias("item_words"))
         .groupBy("item_words")
         .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("item_words") > MASKS[0][-1])
     )
+    whole = _whole_texts(docs, items).select("doc_id", "item_id", F.struct(F.col("n").alias("matched"), "before", "n").alias("found"))
+    items = items.where(F.size("item_words") > MASKS[0][-1])
     texts = docs.select("doc_id", _padded(word_list("text")).alias("words"))
     item_seeds = seeds(items.select("item_id", _padded(F.col("item_words")).alias("words")), "item_id")
     hits = stored(
@@ -116,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         .where((F.col("matched") >= F.col("n") * MIN_SHARE) | (F.col("run") >= MIN_RUN))
     )
-    best = F.max(F.struct("matched", (-F.col("shift")).alias("before"), "n"))
-    return compared.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    found = compared.select("doc_id", "item_id", F.struct("matched", (-F.col("shift")).alias("before"), "n").alias("found"))
+    return found.union(whole).groupBy("doc_id", "item_id").agg(F.max("found").alias("best")).select(
         "doc_id",
         "item_id",
         F.col("best.matched").alias("matched_words"),

@@ -7,7 +7,7 @@ and the resulting verdict decides how much a document of that host may break:
 
 * trusted host: one soft rule may fail,
 * ordinary host: no soft rule may fail,
-* poor host: the document must also keep to limits half as wide.
+* poor host: the document must also do with half as many symbols.
 
 A clean document is thus kept whatever its host; one that breaks a base rule
 goes in any case. Everything is built from DataFrame functions.
@@ -36,6 +36,10 @@ WINDOW = 5
 MAX_SYMBOLS_PER_WORD = 0.1
 MEAN_WORD_CHARS = (2.0, 15.0)
 
+# Everything but the scripts that put no spaces between words. Where those make
+# up half a text, the mean word length says nothing and has no upper limit.
+SPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
+
 # Verdicts by the host's shrunken failure rate.
 TRUSTED_BELOW = 0.02
 POOR_ABOVE = 0.5
@@ -51,7 +55,7 @@ def _window_hashes(words: Column, count: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
-    """``keep`` and the counts named in ``METRICS``, one row per document.
+    """``keep``, the counts named in ``METRICS`` and ``long_words``, one row per document.
 
     The words in repeated windows are found inside each row: windows are
     hashed, and only where a text has equal ones are they sorted, so that
@@ -65,7 +69,10 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         F.length(F.regexp_replace(whole, WORD_BREAK, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(whole, SYMBOLS, "")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
+        whole.alias("whole"),
     )
+    long_words = F.col("word_chars") > F.size("words") * MEAN_WORD_CHARS[1]
+    unspaced = F.length(F.regexp_replace("whole", SPACED, "")) * 2 >= F.col("word_chars")
     row = row.select(
         "key",
         "words",
@@ -73,6 +80,7 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.when(long_words, ~unspaced).otherwise(False).alias("long_words"),
     )
     row = row.withColumn(
         "windows", F.when(F.col("n") >= WINDOW, _window_hashes(F.col("words"), F.col("n")))
@@ -101,6 +109,7 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         "n_symbols",
         "n_dup_lines",
         F.when(ordered.isNull(), 0).otherwise(F.size(covered)).cast("long").alias("n_repeat_words"),
+        "long_words",
     )
 
 
@@ -114,10 +123,9 @@ def base_failed() -> Column:
 def soft_failures(strictness: float = 1.0) -> Column:
     """How many soft rules a measured document breaks, with limits narrowed by ``strictness``."""
     words = F.greatest(F.col("n_words"), F.lit(1))
-    mean = F.col("word_chars") / words
-    low, high = MEAN_WORD_CHARS
+    short_words = F.col("word_chars") / words < MEAN_WORD_CHARS[0]
     return (F.col("n_symbols") / words > MAX_SYMBOLS_PER_WORD / strictness).cast("int") + (
-        (mean < low) | (mean > high)
+        short_words | F.col("long_words")
     ).cast("int")
 
 

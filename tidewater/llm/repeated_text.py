@@ -204,6 +204,8 @@ def find_repeats(
                     )
 
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    shared_ids = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared_ids")
+    docs = docs.join(shared_ids, "doc_id", "left_anti")
     cores = stored(docs.mapInArrow(runs, "doc_id long, core long, digest binary, first long, last long"), "text_cores")
     # Counts are stored before they are joined: then a join on a common core can be split at run time.
     shared = stored(cores.groupBy("core").count().where("count > 1").select("core"), "shared_cores")

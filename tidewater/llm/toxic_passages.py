@@ -3,8 +3,10 @@
 Training compares how many toxic and clean texts use each word stem, with a
 Dirichlet prior taken from the stems' overall frequency; stems that are
 significantly commoner in toxic texts form a lexicon of log-odds. A word scores
-its stem's log-odds, every other word a small negative amount. In a text, every
-maximal segment of positive total is found in one linear pass.
+its stem's log-odds, every other word the log-odds of standing in a toxic passage
+although it is not in the lexicon, which are below 0. So some forty ordinary words
+outweigh a toxic one. In a text, every maximal segment of positive total is found in one
+linear pass.
 
 How surprising a segment is follows from extreme-value theory: in clean text of
 ``n`` words, segments reach a total of ``x`` about ``K n exp(-x)`` times. What a
@@ -44,6 +46,9 @@ PRIOR_SHARE = 0.1  # weight of the Dirichlet prior, as a share of the training t
 MIN_Z = 4.0  # how significant a stem's log-odds must be
 MIN_LOG_ODDS = 2.0
 
+# Share of a toxic passage's words that are in the lexicon; in clean text it is near 0.
+TOXIC_SHARE = 1 / 12
+
 _WORD = re.compile(r"\w+")
 _MEMORY = 300_000  # words whose score a task remembers
 
@@ -52,7 +57,7 @@ class ToxicModel(NamedTuple):
     """Log-odds by stem, the score of all other words, K, and the curve from evidence to odds."""
 
     lexicon: dict[str, float]
-    other_word: float = -0.001
+    other_word: float = math.log(1 - TOXIC_SHARE)
     k: float = 0.0
     offset: float = -5.0
     slope: float = 1.0
@@ -167,8 +172,8 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -
     texts = stored(
         docs.select("doc_id", "text", words.alias("words"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("text", "toxic", _family(F.col("words")).alias("family"))
-        .dropDuplicates(["family", "toxic"]),
+        .groupBy(_family(F.col("words")).alias("family"), "toxic")
+        .agg(F.min("text").alias("text")),  # the same text in every run
         "toxic_training",
     )
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}

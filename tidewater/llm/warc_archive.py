@@ -7,7 +7,8 @@ per record, so that a reader can fetch any record alone.
 
 Pages with equal payloads are stored once: the smallest page id has the
 response, the others are revisit records that refer to it. NULL payloads are
-empty ones. A row that repeats the id of the response is a response itself.
+empty ones. A row that repeats the id of the response is a response itself;
+rows that share an id but not their payload are told apart by the payload.
 A NULL URL is written as a URN of the page's id; rows without an id sort last
 and are kept, too.
 """
@@ -118,17 +119,18 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     Only digests and ids are grouped; payloads are joined with the pages that
     repeat an earlier one.
     """
-    rows = pages.select("page_id", "url", F.coalesce(F.encode("html", "utf-8"), F.lit(b"")).alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= min_bytes).select("page_id", F.sha1("payload").alias("sha1"))
+    payload = F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    digests = rows.where(F.octet_length("payload") >= min_bytes).select("page_id", "sha1")
     first = digests.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     repeats = stored(
         digests.join(first.where("n > 1"), "sha1")
         .where(F.col("page_id") != F.col("refers_to"))
-        .select("page_id", "refers_to")
+        .select("page_id", "sha1", "refers_to")
         .distinct(),
         "revisits",
     )
-    return rows.join(repeats, "page_id", "left")
+    return rows.join(repeats, ["page_id", "sha1"], "left").drop("sha1")
 
 
 def write_streams(pages: DataFrame, folder: str) -> DataFrame:
