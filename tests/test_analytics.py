@@ -1,13 +1,22 @@
 import datetime as dt
+import random
 
 import pytest
 from helpers import assert_same_rows, assert_schema, duck_rows
+from pyspark.sql import functions as F
 
 from tidewater import jobs
+from tidewater.operators.asof import latest_before
 from tidewater.operators.sessions import sessionize
 from tidewater.plans import activity, quality, sales
 
 CASES = [
+    (
+        jobs.view_to_purchase,
+        activity.VIEW_TO_PURCHASE_CHECK_SQL,
+        "event_id bigint, customer_id bigint, product_id bigint, purchase_ts timestamp_ntz, "
+        "view_event_id bigint, view_ts timestamp_ntz, seconds_to_purchase bigint",
+    ),
     (
         jobs.event_dedup,
         activity.EVENT_DEDUP_CHECK_SQL,
@@ -162,3 +171,22 @@ def test_sessionize_against_brute_force(spark):
     assert got == sorted(expected)
     for width in (60, 600, 86400):
         assert sorted(tuple(r) for r in sessionize(df, slice_seconds=width).collect()) == got
+
+
+@pytest.mark.parametrize("width", [1, 60, 86400])
+def test_latest_earlier_row_against_a_plain_search(spark, width):
+    # Made-up timelines of few keys with many equal times, missing times and missing keys.
+    rng = random.Random(width)
+    rows = [
+        (i, rng.choice([1, 1, 1, 2, None]), rng.choice([None, *[_t(0, rng.randrange(4), rng.randrange(60))] * 9]), rng.random() < 0.4)
+        for i in range(400)
+    ]
+    df = spark.createDataFrame(rows, "id long, key long, ts timestamp_ntz, wanted boolean")
+    found = latest_before(df, ["key"], "ts", "id", F.col("wanted"), slice_seconds=width).collect()
+    for row in found:
+        earlier = [
+            (ts, i) for i, key, ts, wanted in rows
+            if wanted and None not in (key, ts, row.ts) and key == row.key and ts < row.ts
+        ]
+        assert (tuple(row.latest) if row.latest else None) == max(earlier, default=None)
+    assert len(found) == len(rows)

@@ -120,25 +120,37 @@ def test_validation_blocks_publishing(spark, sf001):
     json_export.export_ndjson(events, f"{folder}/staged")
     good = json_export.validate_by_batch(spark, events, f"{folder}/staged", f"{folder}/published")
     assert good.where(~F.col("valid")).count() == 0
-    first = spark.read.schema(events.schema).json(f"{folder}/published").count()
+    first = json_export.read_published(spark, f"{folder}/published", events.schema).count()
+    assert first == events.count()
     short = events.limit(events.count() - 1)
     json_export.export_ndjson(short, f"{folder}/staged2")
     bad = json_export.validate_by_batch(spark, events, f"{folder}/staged2", f"{folder}/published")
     assert bad.where(~F.col("valid")).count() >= 1
-    assert spark.read.schema(events.schema).json(f"{folder}/published").count() == first
+    assert json_export.read_published(spark, f"{folder}/published", events.schema).count() == first
 
 
 def test_failed_export_keeps_earlier_one(spark, sf001, monkeypatch):
     result = jobs.purchase_order_details(spark, sf001)
     folder = run_folder(spark, "test_publish")
     json_export.export_validated(spark, result, f"{folder}/s1", f"{folder}/pub")
-    before = json_export.read_ndjson(spark, f"{folder}/pub", result.schema).count()
+    before = json_export.read_published(spark, f"{folder}/pub", result.schema).count()
+    assert before == result.count()
     original = json_export.read_ndjson
     monkeypatch.setattr(json_export, "read_ndjson", lambda s, p, sc: original(s, p, sc).limit(0))
     with pytest.raises(json_export.ExportRejected):
         json_export.export_validated(spark, result.union(result), f"{folder}/s2", f"{folder}/pub")
     monkeypatch.undo()
-    assert json_export.read_ndjson(spark, f"{folder}/pub", result.schema).count() == before
+    assert json_export.read_published(spark, f"{folder}/pub", result.schema).count() == before
+
+    json_export.export_ndjson(result, f"{folder}/s3")
+    broken = F.when(F.col("status").isNotNull(), F.raise_error(F.lit("disk full")).cast("string"))
+    monkeypatch.setattr(json_export, "read_ndjson", lambda s, p, sc: original(s, p, sc).withColumn("status", broken))
+    with pytest.raises(Exception, match="disk full"):
+        json_export.publish(spark, f"{folder}/s3", f"{folder}/pub", result.schema)
+    monkeypatch.undo()
+    assert json_export.read_published(spark, f"{folder}/pub", result.schema).count() == before
+    json_export.publish(spark, f"{folder}/s3", f"{folder}/pub", result.schema)
+    assert json_export.read_published(spark, f"{folder}/pub", result.schema).count() == before
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001):

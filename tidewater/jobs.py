@@ -119,6 +119,10 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return activity.cart_abandonment(Extracts(spark, root).events)
 
 
+def view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return activity.view_to_purchase(Extracts(spark, root).events)
+
+
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     return activity.customer_rfm(x.events, x.customers, RFM_AS_OF)

@@ -20,6 +20,7 @@ from tidewater.functions.columns import (
     normalized,
     whole_seconds,
 )
+from tidewater.operators.asof import latest_before
 from tidewater.operators.dedup import distinct_events, first_delivery
 from tidewater.operators.sessions import sessionize
 
@@ -296,3 +297,45 @@ SELECT tenant_id, day, COUNT(*)::BIGINT AS carted_sessions,
        (COUNT(CASE WHEN bought = 0 THEN 1 END) / COUNT(*))::DOUBLE AS abandonment_rate
 FROM s WHERE carted = 1 GROUP BY 1, 2
 """
+
+
+def view_to_purchase(events: DataFrame) -> DataFrame:
+    """Each purchase with the customer's last earlier view of the same product.
+
+    Works on distinct events. A view at the very time of the purchase does not
+    count, and one view may precede several purchases. Purchases without a
+    view, a product or a time stay, with an empty view.
+    """
+    seen = distinct_events(
+        events.select("event_id", "customer_id", "product_id", "event_type", "event_ts", "ingested_at", "batch_id")
+    ).where(F.col("event_type").isin(PRODUCT_VIEW, PURCHASE))
+    matched = latest_before(
+        seen.select("event_id", "customer_id", "product_id", "event_type", "event_ts"),
+        keys=["customer_id", "product_id"],
+        ts="event_ts",
+        tie="event_id",
+        candidate=F.col("event_type") == PRODUCT_VIEW,
+        name="view",
+    )
+    return matched.where(F.col("event_type") == PURCHASE).select(
+        "event_id",
+        "customer_id",
+        "product_id",
+        F.col("event_ts").alias("purchase_ts"),
+        F.col("view.event_id").alias("view_event_id"),
+        F.col("view.event_ts").alias("view_ts"),
+        whole_seconds("view.event_ts", "event_ts").alias("seconds_to_purchase"),
+    )
+
+
+VIEW_TO_PURCHASE_CHECK_SQL = """
+WITH e AS (SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, batch_id) = 1)
+SELECT p.event_id, p.customer_id, p.product_id, p.event_ts AS purchase_ts,
+       v.event_id AS view_event_id, v.event_ts AS view_ts,
+       floor((epoch_us(p.event_ts) - epoch_us(v.event_ts)) / 1000000)::BIGINT AS seconds_to_purchase
+FROM e p LEFT JOIN e v
+  ON v.event_type = 'PRODUCT_VIEW' AND v.customer_id = p.customer_id
+ AND v.product_id = p.product_id AND v.event_ts < p.event_ts
+WHERE p.event_type = 'PURCHASE'
+QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY v.event_ts DESC NULLS LAST, v.event_id DESC) = 1
+"""

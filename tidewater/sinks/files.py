@@ -19,3 +19,19 @@ def stored(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence
     """Write ``df`` to ``path`` and return the stored rows, read back lazily."""
     write_parquet(df, path, partition_by)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``v=<number>`` below ``path`` whose writing has finished."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    if not fs.exists(folder):
+        return []
+    out = []
+    for st in fs.listStatus(folder):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)

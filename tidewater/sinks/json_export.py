@@ -5,8 +5,9 @@ Every column appears in every object (NULL as ``null``), decimals are written
 as exact JSON numbers, dates as ``yyyy-MM-dd`` and zone-less timestamps with
 microseconds, so reading an export back with the result's schema gives the
 result again. Publishing goes through a staging folder: the staged export is
-read back and checked first, and the published path is replaced only after
-the check passes, so a failed check leaves the earlier export in place.
+read back and checked first, then written as a new version beside the earlier
+ones. The newest complete version is the published one, so neither a failed
+check nor a write that stops half-way takes the earlier export away.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sinks.files import complete_versions
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -74,9 +77,19 @@ class Published:
     rows: int
 
 
-def publish(spark: SparkSession, staged_path: str, published_path: str, schema: T.StructType) -> None:
-    """Replace the published export with the staged one (Spark tasks copy it)."""
-    export_ndjson(read_ndjson(spark, staged_path, schema), published_path)
+def publish(spark: SparkSession, staged_path: str, published_path: str, schema: T.StructType) -> str:
+    """Make the staged export the newest version below ``published_path``; returns its path."""
+    version = max(complete_versions(spark, published_path), default=0) + 1
+    export_ndjson(read_ndjson(spark, staged_path, schema), f"{published_path}/v={version}")
+    return f"{published_path}/v={version}"
+
+
+def read_published(spark: SparkSession, published_path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete export; no rows before the first one."""
+    versions = complete_versions(spark, published_path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return read_ndjson(spark, f"{published_path}/v={versions[-1]}", schema)
 
 
 def fingerprint(df: DataFrame) -> tuple[int, int]:
@@ -114,8 +127,7 @@ def export_validated(
         raise ExportRejected(f"staged export has {got[0]} rows, result has {expected[0]}")
     if got[1] != expected[1]:
         raise ExportRejected("staged export differs from the result")
-    publish(spark, staging_path, published_path, result.schema)
-    return Published(published_path, expected[0])
+    return Published(publish(spark, staging_path, published_path, result.schema), expected[0])
 
 
 def validate_by_batch(
