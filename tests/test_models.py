@@ -39,6 +39,18 @@ def test_propensity_beats_chance_out_of_sample(spark, sf01):
     assert _auc(scores, labels) > 0.6
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_models_score_stored_features(spark, sf01):
+    """Scoring reads the stored features back; it never aggregates the event log again."""
+    for job in (jobs.purchase_propensity, jobs.customer_segments_kmeans):
+        plan = _plan(job(spark, sf01))
+        assert "FileScan" in plan
+        assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_forecast_beats_zero_on_held_out_days(spark, sf01):
     events = Extracts(spark, sf01).events
     cutoff = dt.date(2026, 3, 18)

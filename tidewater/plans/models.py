@@ -1,7 +1,9 @@
 """Models over shop activity: customer segments, purchase propensity, revenue forecasts.
 
-Features are built with DataFrame aggregations; models are Spark ML
-estimators that train on partitioned data, except the per-tenant forecast,
+Features are built with DataFrame aggregations and stored once per run, so
+that fitting and scoring read them back instead of aggregating the event log
+again for every step; models are Spark ML estimators that train on
+partitioned data, except the per-tenant forecast,
 whose input is one short daily series per tenant (one row per day, however
 many events the days hold), fitted with NumPy inside ``applyInPandas``.
 """
@@ -29,10 +31,17 @@ from tidewater.functions.columns import (
 )
 from tidewater.operators.dedup import distinct_events
 from tidewater.plans.activity import customer_rfm
+from tidewater.session import run_folder
+from tidewater.sinks.files import stored
 
 RFM_FEATURES = ["recency_days", "log_frequency", "log_monetary"]
 
 
+def _stored_features(features: DataFrame, name: str) -> DataFrame:
+    spark = features.sparkSession
+    return stored(spark, features, f"{run_folder(spark, 'features')}/{name}")
+
+
 def customer_segments(
     events: DataFrame, customers: DataFrame, as_of: dt.date, k: int = 4, seed: int = 42
 ) -> DataFrame:
@@ -51,6 +60,7 @@ def customer_segments(
             "log_monetary"
         ),
     )
+    rfm = _stored_features(rfm, "customers")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=RFM_FEATURES, outputCol="_raw"),
@@ -122,7 +132,7 @@ def purchase_propensity(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     ``cutoff`` and scores every session; ``split`` says which side of the
     cutoff a session is on, so later sessions are scored out of sample.
     """
-    feats = session_features(events).withColumn(
+    feats = _stored_features(session_features(events), "sessions").withColumn(
         "split",
         F.when(F.col("session_start") < F.lit(cutoff).cast("timestamp_ntz"), F.lit("train")).otherwise(
             F.lit("score")
