@@ -95,9 +95,15 @@ def session_features(events: DataFrame) -> DataFrame:
     """One row per recorded (session, customer): browsing features and whether it bought.
 
     Features use only the session's non-purchase events, so the label does
-    not leak into them.
+    not leak into them. Sessions are short, so their few columns are brought
+    together once and every figure is taken from there.
     """
-    e = distinct_events(events).where(F.col("session_id").isNotNull())
+    e = (
+        distinct_events(events)
+        .where(F.col("session_id").isNotNull())
+        .select("session_id", "customer_id", "event_type", "event_ts", "product_id")
+        .repartition("session_id", "customer_id")
+    )
     kind = normalized("event_type")
     browsing = kind != PURCHASE
     return (
