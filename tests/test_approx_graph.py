@@ -5,6 +5,7 @@ import numpy as np
 from helpers import assert_schema, duck_rows
 
 from tidewater import jobs
+from tidewater.operators import graph
 from tidewater.plans import activity, approx
 
 
@@ -122,3 +123,13 @@ def test_pagerank_against_power_iteration(spark, sf01):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p in nodes:
         assert abs(got[p] - r[idx[p]]) < 1e-8
+
+
+def test_pagerank_steps_broadcast_nothing(spark):
+    members = spark.createDataFrame(
+        [(1, 10, 2), (1, 11, 2), (2, 11, 2), (2, 12, 2)], "order_id bigint, product_id bigint, k bigint"
+    )
+    one_step = graph.weighted_pagerank(members, tolerance=10.0)
+    plan = one_step._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert abs(sum(r["rank"] for r in one_step.collect()) - 1.0) < 1e-12

@@ -13,7 +13,8 @@ bipartite graph of orders and their distinct products instead:
   order of ``p`` with weight ``k_o - 1`` and then another of its ``k_o``
   products uniformly. Each order collects ``sum(rank(p) / W(p))`` of its
   products and hands it to each of its products, minus that product's own
-  share.
+  share. Ranks and orders meet by shuffled joins: a broadcast would send the
+  whole rank table through Spark's driver in every iteration.
 
 Iterations cut their lineage with ``checkpoint()`` into the session's shared
 checkpoint folder, so a lost executor recomputes at most a few iterations.
@@ -72,7 +73,8 @@ def weighted_pagerank(
     tolerance: float = 1e-10,
 ) -> DataFrame:
     """``product_id`` and ``rank``: stationary PageRank over co-purchase weights."""
-    m = members.select("order_id", "product_id", "k").persist()
+    m = members.select("order_id", "product_id", "k").repartition("product_id").persist()
+    by_order = m.select("order_id", "product_id").repartition("order_id").persist()
     out_weight = m.groupBy("product_id").agg(
         F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("n_orders")
     )
@@ -82,10 +84,12 @@ def weighted_pagerank(
     cached = None
     for i in count():
         share = ranks.select("product_id", (F.col("rank") / F.col("W")).alias("s"))
-        per_order = m.join(share, "product_id").groupBy("order_id").agg(F.sum("s").alias("S"))
-        received = m.join(per_order, "order_id").groupBy("product_id").agg(F.sum("S").alias("R"))
+        per_order = m.join(share.hint("merge"), "product_id").groupBy("order_id").agg(F.sum("s").alias("S"))
+        received = (
+            by_order.join(per_order.hint("merge"), "order_id").groupBy("product_id").agg(F.sum("S").alias("R"))
+        )
         new = (
-            ranks.join(received, "product_id")
+            ranks.join(received.hint("merge"), "product_id")
             .withColumn(
                 "new_rank",
                 F.lit(teleport)
@@ -105,4 +109,5 @@ def weighted_pagerank(
         if delta is not None and delta < tolerance:
             break
     m.unpersist()
+    by_order.unpersist()
     return ranks.select("product_id", "rank")
