@@ -41,3 +41,24 @@ def test_dedup_keeps_first_arrivals_across_restarts(spark, landed, tmp_path):
         assert not query.lastProgress.stateOperators
     got = sorted((r.event_id, r.batch_id) for r in read_appended(spark, out).collect())
     assert got == [(1, "a"), (2, "a"), (3, "c"), (4, "d")]
+
+
+def test_batches_do_not_broadcast_static_tables(spark, landed, tmp_path, capsys):
+    customers = spark.createDataFrame([(1, "Ada", "north")], "customer_id bigint, customer_name string, region string")
+    products = spark.createDataFrame([(7, "Lamp")], "product_id bigint, product_name string")
+    orders = spark.createDataFrame([(5, 3)], "order_id bigint, total_amount int")
+    stream = landed([_event(1, "a", 1), _event(2, "a", 1, product_id=None), _event(3, "a", 1, customer_id=9)])
+    enriched = queries.start_purchase_enrichment(
+        stream, customers, products, f"{tmp_path}/enriched", f"{tmp_path}/c1", DRAIN
+    )
+    revenue = queries.start_customer_revenue(
+        stream, customers, orders, f"{tmp_path}/revenue", f"{tmp_path}/c2", DRAIN, 2026
+    )
+    for query in (enriched, revenue):
+        query.awaitTermination()
+        capsys.readouterr()
+        query.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    rows = spark.read.parquet(f"{tmp_path}/enriched").collect()
+    assert sorted((r.event_id, r.product_name) for r in rows) == [(1, "Lamp"), (2, None)]
