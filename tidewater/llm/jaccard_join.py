@@ -16,9 +16,12 @@ link, however common the passages are that it does share.
 Candidates are then checked in full, without comparing all pairs of a large
 group. A document with too many shingles that no other candidate has differs
 too much from all of them and is set aside. Each of the rest is compared with
-the most typical member of its signature groups, then with one picked by hash;
-only documents that share a signature and are not connected by then are compared
-pair by pair.
+the most typical member of its signature groups, then with one picked by hash.
+
+What is not connected by then is mostly a large group's members that differ a little
+too much. A link to another component needs shingles that are found there, too.
+Counts of those shingles, by bucket, bound what two documents can have in common, and
+only pairs whose bound allows a link are compared.
 
 Texts with fewer words than a shingle are one shingle; NULL and wordless texts have
 an empty set and are linked with nothing. Documents with equal sets are one node.
@@ -43,6 +46,7 @@ SIMILAR_PERCENT = 85
 
 BAND_RATIO = 1.6  # largest to smallest set size in a band
 SPARE = 6  # one partition more for so many possible differences
+BUCKETS = 64  # counts of shingles that bound what two documents have in common
 
 _ODD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 
@@ -149,12 +153,15 @@ def _linked(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text, with the text's other columns."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             sets = [shingles(t, size).view(np.int64) for t in part["text"].to_pylist()]
-            names = np.repeat(part["doc_id"].to_numpy(), [len(x) for x in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(names)], ["shingle", "doc_id"])
+            owners = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+            others = [name for name in part.schema.names if name != "text"]
+            columns = [pa.array(np.concatenate(sets)), *(part[name].take(owners) for name in others)]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", *others])
 
 
 def _sharing_enough(groups: DataFrame, least: DataFrame) -> DataFrame:
@@ -176,6 +183,7 @@ def _too_different(texts: DataFrame, sizes: DataFrame, size: int, percent: int)
     Linked sets of ``n`` and at most ``100 n / percent`` elements differ in a bounded
     number of elements, and those that no other candidate has are among them.
     """
+    texts = texts.select("doc_id", "text")
     rows = texts.mapInArrow(lambda batches: _shingle_rows(batches, size), "shingle long, doc_id long")
     owners = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     own = owners.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
@@ -219,6 +227,55 @@ def _unconnected(groups: DataFrame, links: DataFrame) -> DataFrame:
     return known.join(mixed_groups.where("low != high").select("signature"), "signature")
 
 
+def _within_reach(groups: DataFrame, texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+    """``groups`` without documents that cannot have a link to another component there.
+
+    Adds each document's ``n_shingles``, the ``counts`` by bucket of those that
+    another component has, too, its ``reach`` (size of the largest set it can be
+    linked with) and ``low``, the group's smallest component.
+    """
+    groups = groups.select("signature", "doc_id", "least", "component")
+    members = texts.join(groups.select("doc_id", "component").distinct(), "doc_id").select("doc_id", "component", "text")
+    rows = members.mapInArrow(lambda batches: _shingle_rows(batches, size), "shingle long, doc_id long, component long")
+    owners = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = rows.join(stored(owners.where("low != high").select("shingle"), "shared_shingles"), "shingle")
+    filled = shared.groupBy("doc_id", F.pmod("shingle", F.lit(BUCKETS)).cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).cast("int").alias("n")
+    )
+    by_bucket = filled.groupBy("doc_id").agg(
+        F.sum("n").alias("shared"), F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("filled")
+    )
+    counts = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.coalesce(F.col("filled")[i], F.lit(0)))
+    reach = F.floor(F.col("shared") * (100 + percent) / percent) - F.col("n_shingles")
+    known = by_bucket.join(sizes, "doc_id").select("doc_id", "n_shingles", counts.alias("counts"), reach.alias("reach"))
+    known = stored(groups.join(known.where(F.col("reach") * 100 >= F.col("n_shingles") * percent), "doc_id"), "shared_counts")
+    others = known.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("n_shingles").alias("smallest")
+    )
+    near = known.join(others.where("low != high"), "signature").where("reach >= smallest")
+    return stored(near.drop("high", "smallest"), "within_reach")
+
+
+def _possible_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share enough signatures and, by their counts, shingles."""
+    other = groups.select(
+        "signature",
+        F.col("doc_id").alias("b"),
+        F.col("component").alias("other"),
+        F.col("n_shingles").alias("b_shingles"),
+        F.col("counts").alias("b_counts"),
+        F.col("reach").alias("b_reach"),
+    )
+    common = F.aggregate(F.zip_with("counts", "b_counts", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    pairs = groups.where("component != low").join(other, "signature").where(
+        (F.col("other") < F.col("component"))
+        & (F.col("reach") >= F.col("b_shingles"))
+        & (F.col("b_reach") >= F.col("n_shingles"))
+        & (common * (100 + percent) >= (F.col("n_shingles") + F.col("b_shingles")) * percent)
+    )
+    return pairs.groupBy("doc_id", "b", "least").count().where("count >= least").select(F.col("doc_id").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -247,17 +304,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     groups = _sharing_enough(groups, filled.select("doc_id", "least"))
     texts = stored(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
 
-    apart = stored(_too_different(texts, filled.select("doc_id", "n_shingles"), size, percent), "unlinked")
+    sizes = filled.select("doc_id", "n_shingles")
+    apart = stored(_too_different(texts, sizes, size, percent), "unlinked")
     groups = stored(groups.join(apart, "doc_id", "left_anti"), "possible_links")
 
     links = _compare(_leaders(_typical(groups), "typical"), texts, size, percent)
     rest = _unconnected(groups, links).withColumn("lot", F.xxhash64("doc_id", "signature"))
     links = links.union(_compare(_leaders(rest, "lot"), texts, size, percent))
     rest = stored(_unconnected(groups, links), "unconnected")
-    other = rest.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = rest.join(other, "signature").where("component < other").groupBy("doc_id", "b", "least").count()
-    pairs = pairs.where("count >= least").select(F.col("doc_id").alias("a"), "b")
-    links = links.union(_compare(pairs, texts, size, percent))
+    for _ in range(2):  # without those out of reach, others have fewer shingles in common with the rest
+        rest = _within_reach(rest, texts, sizes, size, percent)
+    links = links.union(_compare(_possible_pairs(rest, percent), texts, size, percent))
 
     components = connected_components(links).withColumnRenamed("node", "first")
     return (
