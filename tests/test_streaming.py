@@ -62,3 +62,19 @@ def test_batches_do_not_broadcast_static_tables(spark, landed, tmp_path, capsys)
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
     rows = spark.read.parquet(f"{tmp_path}/enriched").collect()
     assert sorted((r.event_id, r.product_name) for r in rows) == [(1, "Lamp"), (2, None)]
+
+
+def test_landed_files_are_found_below_one_folder(spark, tmp_path):
+    """The stream takes a folder, so files in folders of their own need no pattern that lists each of them."""
+    landing = tmp_path / "in" / "landing"
+    for day in range(1, 41):
+        folder = landing / "t" / "events" / f"ingest_date=2026-01-{day:02}" / f"batch_id=b{day}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.json").write_text(f'{{"event_id": {day}}}\n')
+        (folder / "notes.txt").write_text("no events\n")
+    files = queries.read_files_stream(spark, str(tmp_path / "in"))
+    out = [f"{tmp_path}/{name}" for name in ("bronze", "quarantine", "checkpoint")]
+    queries.start_bronze_ingest(files, *out, DRAIN).awaitTermination()
+    rows = read_appended(spark, out[0]).select("event_id", "batch_id", "tenant_id").collect()
+    assert sorted(map(tuple, rows)) == [(day, f"b{day}", "t") for day in range(1, 41)]
+    assert read_appended(spark, out[1]).count() == 0
