@@ -78,3 +78,25 @@ def test_landed_files_are_found_below_one_folder(spark, tmp_path):
     rows = read_appended(spark, out[0]).select("event_id", "batch_id", "tenant_id").collect()
     assert sorted(map(tuple, rows)) == [(day, f"b{day}", "t") for day in range(1, 41)]
     assert read_appended(spark, out[1]).count() == 0
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session set up for large batch jobs."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _state_partitions(query):
+    query.awaitTermination()
+    return {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators}
+
+
+def test_hourly_revenue_keeps_its_state_in_few_partitions(landed, tmp_path, many_partitions):
+    started = queries.start_hourly_revenue(
+        landed([_event(1, "a", 1), _event(2, "a", 2)]), *[f"{tmp_path}/{x}" for x in ("final", "current", "c")], DRAIN
+    )
+    assert [_state_partitions(query) for query in started] == [{4}, {4}]
