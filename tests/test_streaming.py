@@ -100,3 +100,10 @@ def test_hourly_revenue_keeps_its_state_in_few_partitions(landed, tmp_path, many
         landed([_event(1, "a", 1), _event(2, "a", 2)]), *[f"{tmp_path}/{x}" for x in ("final", "current", "c")], DRAIN
     )
     assert [_state_partitions(query) for query in started] == [{4}, {4}]
+
+
+def test_session_state_does_not_follow_the_session_setting(landed, tmp_path, many_partitions):
+    query = queries.start_session_windows(
+        landed([_event(1, "a", 1), _event(2, "a", 2)]), f"{tmp_path}/sessions", f"{tmp_path}/c", DRAIN
+    )
+    assert _state_partitions(query) == {32}
